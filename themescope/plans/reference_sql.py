@@ -469,3 +469,6 @@ votes AS (
 SELECT v.theme_text, CAST(v.class_id AS INTEGER) AS class_id, k.theme AS predicted_theme
 FROM votes v LEFT JOIN knn_classes k ON v.class_id = k.class_id WHERE v.r = 1
 """
+
+# The raw export holds exactly the tenant's newest comments.
+EXPORT_TENANT_COMMENTS_SQL = LATEST_COMMENTS_SQL
