@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Rows of exemplar vectors compared at once; bounds the distance matrix held
-# in memory by one task to CHUNK x exemplars.
-CHUNK = 256
+# Query rows compared at once; bounds the distance matrix one task holds to
+# CHUNK x exemplars.
+CHUNK = 1024
 
 
 @dataclass
@@ -32,15 +32,28 @@ class KnnModel:
         return cls(ids[order], vecs, np.asarray(classes, dtype=np.int64)[order], k)
 
     def predict(self, x: np.ndarray) -> np.ndarray:
+        """Class ids for the rows of ``x``.
+
+        A matrix product ranks exemplars by squared distance; every exemplar
+        within rounding of the k-th candidate is then re-measured exactly
+        (difference, square, sum, root), so ties are decided on exact
+        distances and exemplar ids, never on rounding noise.
+        """
         x = np.asarray(x, dtype=np.float64)
         out = np.empty(len(x), dtype=np.int64)
         k = min(self.k, len(self.ids))
+        e2 = np.einsum("ij,ij->i", self.vectors, self.vectors)
         for lo in range(0, len(x), CHUNK):
             block = x[lo : lo + CHUNK]
-            diff = block[:, None, :] - self.vectors[None, :, :]
-            dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-            nearest = np.argsort(dist, axis=1, kind="stable")[:, :k]
-            for r, idx in enumerate(nearest):
-                labels, counts = np.unique(self.classes[idx], return_counts=True)
+            x2 = np.einsum("ij,ij->i", block, block)
+            approx = x2[:, None] + e2[None, :] - 2.0 * (block @ self.vectors.T)
+            kth = np.partition(approx, k - 1, axis=1)[:, k - 1]
+            tol = 1e-9 * (1.0 + np.abs(kth) + x2)
+            for r in range(len(block)):
+                cand = np.flatnonzero(approx[r] <= kth[r] + tol[r])
+                diff = self.vectors[cand] - block[r]
+                dist = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+                order = np.lexsort((self.ids[cand], dist))[:k]
+                labels, counts = np.unique(self.classes[cand[order]], return_counts=True)
                 out[lo + r] = labels[np.flatnonzero(counts == counts.max())[0]]
         return out

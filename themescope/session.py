@@ -75,15 +75,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its plan.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and
+    return a DataFrame reading it back.
 
     Used before a table is read by more than one branch of a plan (for
-    example a self-join on model output), so the expensive upstream runs once
-    and a lost executor does not force a recomputation from the sources.
+    example a self-join on model output), so the expensive upstream runs
+    exactly once, and a lost executor re-reads the table instead of
+    recomputing it from the sources.  One pass, columnar and compressed.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 _SHIPPED: set[str] = set()
