@@ -60,7 +60,7 @@ def invalid_reason(text: F.Column) -> F.Column:
 def with_validity(spans: DataFrame) -> DataFrame:
     """Add ``valid`` (and ``invalid_reason``) to spans carrying ``_comment_text``."""
     reason = invalid_reason(F.col(TEXT_COL))
-    return spans.withColumn("invalid_reason", reason).withColumn("valid", reason.isNull())
+    return spans.withColumn("invalid_reason", reason).withColumn("valid", F.col("invalid_reason").isNull())
 
 
 def validate_spans(spans: DataFrame, comments: DataFrame, text_col: str = TEXT) -> DataFrame:
@@ -91,14 +91,15 @@ def repair_valid(spans: DataFrame) -> DataFrame:
     """Repair spans marked ``valid`` (needs ``_comment_text``); others stay as they are."""
     text = F.col(TEXT_COL)
     new_end = repaired_end(text)
-    return spans.withColumn(
-        "_new_end", F.when(F.col("valid"), new_end).otherwise(F.col("theme_end_char"))
-    ).withColumn(
-        "theme_text",
-        F.when(F.col("valid"), _slice(text, F.col("theme_start_char"), F.col("_new_end"))).otherwise(
-            F.col("theme_text")
-        ),
-    ).withColumn("theme_end_char", F.col("_new_end")).drop("_new_end")
+    ended = spans.withColumn("_new_end", F.when(F.col("valid"), new_end).otherwise(F.col("theme_end_char")))
+    return ended.withColumns(
+        {
+            "theme_text": F.when(F.col("valid"), _slice(text, F.col("theme_start_char"), F.col("_new_end"))).otherwise(
+                F.col("theme_text")
+            ),
+            "theme_end_char": F.col("_new_end"),
+        }
+    ).drop("_new_end")
 
 
 def repair_boundaries(spans: DataFrame, comments: DataFrame, text_col: str = TEXT) -> DataFrame:

@@ -54,11 +54,13 @@ def number_distinct(dspans: DataFrame, extra_tiebreak: list[str] | None = None)
     w = Window.partitionBy(KEY).orderBy(*order_columns(extra_tiebreak))
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        dspans.withColumn("d_ord", F.row_number().over(w).cast("long"))
-        .withColumn("first_pos", F.coalesce(F.sum("copies").over(before), F.lit(0)).cast("long") + 1)
-        .withColumn("min_start", F.min("theme_start_char").over(whole))
-        .withColumn("max_start", F.max("theme_start_char").over(whole))
+    return dspans.withColumns(
+        {
+            "d_ord": F.row_number().over(w).cast("long"),
+            "first_pos": F.coalesce(F.sum("copies").over(before), F.lit(0)).cast("long") + 1,
+            "min_start": F.min("theme_start_char").over(whole),
+            "max_start": F.max("theme_start_char").over(whole),
+        }
     )
 
 
@@ -100,17 +102,15 @@ def expand_copies(dspans: DataFrame, chunk: int = EXPAND_CHUNK) -> DataFrame:
     small = dspans.where(F.col("copies") <= chunk).withColumn("copy_idx", F.explode(F.sequence(one, F.col("copies"))))
     spark = dspans.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    big = (
+    chunks = (
         dspans.where(F.col("copies") > chunk)
         .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((F.col("copies") - 1) / chunk).cast("long"))))
         .repartition(parts, KEY, "d_ord", "_chunk")
-        .withColumn(
-            "_j",
-            F.explode(F.sequence(one, F.least(F.lit(chunk).cast("long"), F.col("copies") - F.col("_chunk") * chunk))),
-        )
-        .withColumn("copy_idx", F.col("_chunk") * chunk + F.col("_j"))
-        .drop("_chunk", "_j")
     )
+    big = chunks.withColumn(
+        "_j", F.explode(F.sequence(one, F.least(F.lit(chunk).cast("long"), F.col("copies") - F.col("_chunk") * chunk)))
+    )
+    big = big.select(*[c for c in dspans.columns], (F.col("_chunk") * chunk + F.col("_j")).alias("copy_idx"))
     rows = small.unionByName(big)
     return rows.withColumn("emit_pos", F.col("first_pos") + F.col("copy_idx") - 1)
 

@@ -36,13 +36,11 @@ def with_text_features(dspans: DataFrame) -> DataFrame:
     """Comparison forms of the span text: words, terms, term counts, norm, length."""
     text = F.coalesce(F.col("theme_text"), F.lit(""))
     norm = tx.norm_text(text)
-    return (
-        dspans.withColumn("tlen", F.length(text).cast("long"))
-        .withColumn("words", tx.words(norm))
-        .withColumn("toks", tx.tokens(norm))
-        .withColumn("tcounts", tx.term_counts(F.col("toks")))
-        .withColumn("tnorm", tx.squared_norm(F.col("tcounts")))
+    first = dspans.withColumns(
+        {"tlen": F.length(text).cast("long"), "words": tx.words(norm), "toks": tx.tokens(norm)}
     )
+    counted = first.withColumn("tcounts", tx.term_counts(F.col("toks")))
+    return counted.withColumn("tnorm", tx.squared_norm(F.col("tcounts")))
 
 
 def _bucketed(dspans: DataFrame, bucket_width: int, max_buckets: int) -> DataFrame:
@@ -53,10 +51,7 @@ def _bucketed(dspans: DataFrame, bucket_width: int, max_buckets: int) -> DataFra
     hi = F.least(F.greatest(s, e), mx)
     first = F.floor((lo - mn) / width).cast("long")
     last = F.floor((hi - mn) / width).cast("long")
-    return (
-        dspans.withColumn("_bw", width)
-        .withColumn("_bucket", F.explode(F.sequence(first, last)))
-    )
+    return dspans.withColumn("_bw", width).withColumn("_bucket", F.explode(F.sequence(first, last)))
 
 
 def distinct_candidate_pairs(
@@ -85,22 +80,16 @@ def distinct_candidate_pairs(
     return pairs.drop("_k", "_bk", "_bucket", "min_start", "_bw")
 
 
-def near_duplicate(pairs: DataFrame) -> F.Column:
-    """Shared word and term cosine strictly above 0.7 (cheap test first)."""
-    dot = tx.dot_product(F.col("tcounts_a"), F.col("toks_b"))
-    return F.arrays_overlap(F.col("words_a"), F.col("words_b")) & tx.cosine_above(
-        dot, F.col("tnorm_a"), F.col("tnorm_b")
-    )
-
-
 def distinct_near_duplicates(dspans: DataFrame, **kw) -> DataFrame:
     """Near-duplicate pairs of distinct spans, with loser and winner positions."""
     pairs = distinct_candidate_pairs(dspans, **kw).where(near_duplicate_expr())
     a_loses = F.col("tlen_a") < F.col("tlen_b")
-    return (
-        pairs.withColumn("same_theme", F.col("theme_a") == F.col("theme_b"))
-        .withColumn("loser_ord", F.when(a_loses, F.col("d_ord_a")).otherwise(F.col("d_ord_b")))
-        .withColumn("winner_ord", F.when(a_loses, F.col("d_ord_b")).otherwise(F.col("d_ord_a")))
+    return pairs.withColumns(
+        {
+            "same_theme": F.col("theme_a") == F.col("theme_b"),
+            "loser_ord": F.when(a_loses, F.col("d_ord_a")).otherwise(F.col("d_ord_b")),
+            "winner_ord": F.when(a_loses, F.col("d_ord_b")).otherwise(F.col("d_ord_a")),
+        }
     )
 
 
@@ -128,12 +117,13 @@ def suppression_flags(dspans: DataFrame, near: DataFrame) -> DataFrame:
     flagged = dspans.join(
         losers, (F.col(KEY) == F.col("_lk")) & (F.col("d_ord") == F.col("_lo")), "left"
     ).drop("_lk")
-    return (
-        flagged.withColumn("lost_same", F.coalesce(F.col("_same") == 1, F.lit(False)))
-        .withColumn("lost_cross", F.coalesce(F.col("_cross") == 1, F.lit(False)))
-        .withColumn("self_dup", self_duplicate())
-        .drop("_lo", "_same", "_cross")
-    )
+    return flagged.withColumns(
+        {
+            "lost_same": F.coalesce(F.col("_same") == 1, F.lit(False)),
+            "lost_cross": F.coalesce(F.col("_cross") == 1, F.lit(False)),
+            "self_dup": self_duplicate(),
+        }
+    ).drop("_lo", "_same", "_cross")
 
 
 def row_flags(rows: DataFrame) -> DataFrame:
@@ -174,7 +164,7 @@ def expand_pairs(dpairs: DataFrame, d: DataFrame) -> DataFrame:
         .drop("_i", "_j")
     )
     selfp = d.where((F.col("copies") > 1) & (F.col("theme_end_char") >= F.col("theme_start_char")))
-    sel = selfp.select(KEY, *[F.col(c).alias(c + "_a") for c in [x for x in dpairs_attrs()]], *[F.col(c).alias(c + "_b") for c in dpairs_attrs()])
+    sel = selfp.select(KEY, *[F.col(c).alias(c + "_a") for c in PAIR_ATTRS], *[F.col(c).alias(c + "_b") for c in PAIR_ATTRS])
     sel = (
         sel.withColumn("_i", F.explode(F.sequence(one, F.col("copies_a") - 1)))
         .withColumn("_j", F.explode(F.sequence(F.col("_i") + 1, F.col("copies_a"))))
@@ -185,10 +175,6 @@ def expand_pairs(dpairs: DataFrame, d: DataFrame) -> DataFrame:
     return cross.unionByName(sel)
 
 
-def dpairs_attrs() -> list[str]:
-    return PAIR_ATTRS
-
-
 def candidate_pair_rows(spans: DataFrame, theme_order: DataFrame, **kw) -> DataFrame:
     """Every pair of span rows of a comment whose ranges overlap or touch."""
     d = with_text_features(distinct_spans(spans, theme_order))

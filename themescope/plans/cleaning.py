@@ -33,42 +33,66 @@ CLEAN_COLUMNS = SPAN_COLUMNS + ["relevant"]
 
 
 def admitted_distinct(spans: DataFrame, theme_models: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Distinct raw span rows (with ``copies``) that pass threshold and exclusions."""
-    raw = collapse_copies(spans.select(*SPAN_COLUMNS))
+    """Distinct raw span rows (with ``copies``) that pass threshold and exclusions.
+
+    Copies are collapsed first (a partial aggregation), so admission and
+    everything after it run once per distinct row.
+    """
+    raw = collapse_copies(spans)
     kept = admission.filter_exclusions(admission.filter_threshold(raw, theme_models), phrases)
     return kept
 
 
-def cleaned_distinct(
-    spans: DataFrame,
+def analyse_distinct(
+    d: DataFrame,
     comments: DataFrame,
     theme_models: DataFrame,
-    phrases: DataFrame,
     text_col: str = TEXT,
     materialize: bool = True,
     **pair_kw,
-) -> DataFrame:
-    """Admitted distinct spans after emoji flag, validation, repair and the
-    suppression analysis, numbered in emission order.
+) -> tuple[DataFrame, DataFrame]:
+    """Emoji flag, validation, repair and the suppression analysis of distinct
+    admitted spans (one row per distinct row, with ``copies``).
 
-    Columns: the span columns (repaired), ``copies``, ``emoji``, ``valid``,
+    Returns ``(flags, near)``: the spans (repaired) with ``emoji``, ``valid``,
     ``repaired``, ``d_ord``, ``first_pos``, text features and the flags
-    ``lost_same``, ``lost_cross``, ``self_dup``.
+    ``lost_same``, ``lost_cross``, ``self_dup``; and the near-duplicate pairs
+    of distinct spans.  Columns other than the span columns (for example
+    input columns carried along) take part in the emission-order tiebreak.
     """
-    d = admitted_distinct(spans, theme_models, phrases)
-    d = d.withColumn("emoji", F.coalesce(contains_emoji(F.col("theme_text")), F.lit(False)))
+    carried = [c for c in d.columns if c not in SPAN_COLUMNS + ["copies"]]
+    d = d.withColumns(
+        {
+            "emoji": F.coalesce(contains_emoji(F.col("theme_text")), F.lit(False)),
+            "_raw_end": F.col("theme_end_char"),
+            "_raw_text": F.col("theme_text"),
+        }
+    )
     d = cleanup.with_validity(cleanup.attach_text(d, comments, text_col))
-    d = d.withColumn("_raw_end", F.col("theme_end_char")).withColumn("_raw_text", F.col("theme_text"))
     d = cleanup.repair_valid(d).drop(cleanup.TEXT_COL, "invalid_reason")
     d = d.withColumn("repaired", F.col("valid") & (F.col("theme_end_char") != F.col("_raw_end")))
-    d = distinct_spans(d, theme_models, extra_tiebreak=["_raw_text", "_raw_end"], collapsed=True)
+    d = distinct_spans(d, theme_models, extra_tiebreak=["_raw_text", "_raw_end"] + carried, collapsed=True)
     d = with_text_features(d)
     if materialize:
-        d = cut_lineage(d)
+        d = cut_lineage(d, "distinct-spans")
     near = distinct_near_duplicates(d, **pair_kw)
     return suppression_flags(d, near), near
 
 
+def cleaned_distinct(
+    spans: DataFrame,
+    comments: DataFrame,
+    theme_models: DataFrame,
+    phrases: DataFrame,
+    text_col: str = TEXT,
+    materialize: bool = True,
+    **pair_kw,
+) -> tuple[DataFrame, DataFrame]:
+    """Admission of raw spans followed by ``analyse_distinct``."""
+    d = admitted_distinct(spans, theme_models, phrases)
+    return analyse_distinct(d, comments, theme_models, text_col, materialize, **pair_kw)
+
+
 def relevant_copies(cross: bool = False) -> F.Column:
     """How many of a distinct span's copies end with ``relevant = 1``."""
     lost = F.col("lost_same") | F.col("lost_cross") if cross else F.col("lost_same")

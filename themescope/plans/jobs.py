@@ -450,3 +450,142 @@ def csv_round_trip(spark: SparkSession, folder: str, out_path: str | None = None
     files.write_table(spans, path)
     back = files.scan_csv(spark, path, spans.schema)
     return back.withColumn("score", F.col("score").cast("double"))
+
+
+# ---------------------------------------------------------------- whole jobs
+
+
+def _cross_theme(w: Warehouse, mode: str = "text", k: int = 5):
+    from themescope.plans.runs import CrossTheme
+
+    return CrossTheme(HashEncoder(), classify.knn_model_from_table(w.knn_exemplars, k), w.knn_classes, mode)
+
+
+def postprocess_span_table(spark: SparkSession, folder: str, mode: str = "text") -> DataFrame:
+    """Full clean-up of the admitted span table: emoji flag, validation, repair,
+    same- and cross-theme suppression with k-NN relabelling (stand-in
+    encoder) and recommend classification (stand-in classifier)."""
+    from themescope.plans.runs import postprocess_spans
+
+    w = Warehouse(spark, folder)
+    admitted = admission.admit_spans(_spans(w), w.theme_models, _phrases(w))
+    return postprocess_spans(
+        admitted, w.comments, w.theme_models, cross=_cross_theme(w, mode), classifier=HashRecommendClassifier()
+    )
+
+
+def score_comment_files(
+    spark: SparkSession, folder: str, input_path: str | None = None, output_root: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Score a comment file (default: the warehouse's comment table) or a folder
+    of Parquet and CSV files with the stand-in models, post-process, and write
+    one output folder per input file."""
+    from themescope.plans.runs import score_comment_files as score_files
+
+    w = Warehouse(spark, folder)
+    return score_files(
+        spark,
+        input_path or w.path("cleaned_comments"),
+        output_root or work_dir(spark, "scored"),
+        run_id or str(uuid.uuid4()),
+        w.theme_models,
+        _phrases(w),
+        StandInSpanModels(),
+        cross=_cross_theme(w),
+        classifier=HashRecommendClassifier(),
+    )
+
+
+def tenant_scoring_run(
+    spark: SparkSession,
+    folder: str,
+    tenant=None,
+    run_id: str | None = None,
+    run_date: dt.date | None = None,
+    out_root: str | None = None,
+    n: int = selection.DEFAULT_N,
+) -> DataFrame:
+    """A whole run for one tenant, summarised per output shard."""
+    from themescope.plans.runs import tenant_scoring_run as run
+
+    w = Warehouse(spark, folder)
+    run_id, run_date = _run_params(run_id, run_date)
+    return run(
+        spark,
+        w.comments,
+        w.facts,
+        w.theme_models,
+        _phrases(w),
+        StandInSpanModels(),
+        _tenant(w, tenant),
+        out_root or work_dir(spark, "runs"),
+        run_id,
+        run_date,
+        n,
+        cross=_cross_theme(w),
+        classifier=HashRecommendClassifier(),
+    )
+
+
+def read_input_prefix(spark: SparkSession, input_folder: str) -> DataFrame:
+    """Every Parquet and CSV comment file directly under ``input_folder``."""
+    from themescope.schema import COMMENT_SCHEMA
+
+    return files.scan_prefix(spark, input_folder, COMMENT_SCHEMA)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_span_cleanup(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Clean raw spans as they arrive (the span table read as a stream)."""
+    from themescope.streaming.sources import parquet_stream
+    from themescope.streaming.spans import run_span_cleanup
+
+    w = Warehouse(spark, folder)
+    stream = parquet_stream(spark, folder, w.span_hits.schema, "span_hits.parquet", max_files_per_trigger)
+    base = work_dir(spark, "stream-span-cleanup")
+    return run_span_cleanup(stream, w.comments, w.theme_models, _phrases(w), f"{base}/out", f"{base}/checkpoint")
+
+
+def stream_admitted_span_counts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running per-theme emitted and admitted counts over the span stream."""
+    from themescope.streaming.sources import parquet_stream
+    from themescope.streaming.spans import run_admitted_counts
+
+    w = Warehouse(spark, folder)
+    stream = parquet_stream(spark, folder, w.span_hits.schema, "span_hits.parquet", max_files_per_trigger)
+    base = work_dir(spark, "stream-admitted-counts")
+    return run_admitted_counts(stream, w.theme_models, _phrases(w), f"{base}/out", f"{base}/checkpoint")
+
+
+def stream_latest_comments(spark: SparkSession, folder: str, n: int = selection.DEFAULT_N) -> DataFrame:
+    """Every tenant's newest-n selection, maintained over the fact stream."""
+    from themescope.streaming.latest import run_latest_comments
+    from themescope.streaming.sources import parquet_stream
+
+    w = Warehouse(spark, folder)
+    stream = parquet_stream(spark, folder, w.facts.schema, "comment_facts.parquet")
+    base = work_dir(spark, "stream-latest")
+    return run_latest_comments(stream, w.comments, f"{base}/out", f"{base}/checkpoint", n)
+
+
+def stream_comment_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Score arriving comment files once each, with the whole clean-up."""
+    from themescope.streaming.scoring import run_comment_scoring
+    from themescope.streaming.sources import parquet_stream
+
+    w = Warehouse(spark, folder)
+    stream = parquet_stream(spark, folder, w.comments.schema, "cleaned_comments.parquet")
+    base = work_dir(spark, "stream-scoring")
+    return run_comment_scoring(
+        stream,
+        w.theme_models,
+        _phrases(w),
+        StandInSpanModels(),
+        f"{base}/out",
+        f"{base}/checkpoint",
+        f"{base}/ledger",
+        cross=_cross_theme(w),
+        classifier=HashRecommendClassifier(),
+    )

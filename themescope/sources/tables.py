@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 class Warehouse:
     """A folder of Parquet tables (``<folder>/<name>.parquet``).
 
-    Tables are read lazily, so Catalyst prunes columns and pushes filters into
-    each scan.
+    Each table is opened once per warehouse object; reads stay lazy, so
+    Catalyst prunes columns and pushes filters into every scan.
     """
 
     spark: SparkSession
     folder: str
+    _opened: dict = field(default_factory=dict, compare=False, repr=False)
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.parquet(self.path(name))
+        return self._opened[name]
 
     @property
     def comments(self) -> DataFrame:
