@@ -208,3 +208,53 @@ def test_argmax_first_label_wins_ties(spark):
 def test_tenant_must_be_positive_integer(bad):
     with pytest.raises(ValueError):
         selection.require_tenant(bad)
+
+
+RELABEL_CASES = [
+    ("very kind staff", [("Gratitude", 0, 15), ("Respect", 0, 9)], "text", ["Gratitude", "Respect"], [1, 0]),
+    ("very kind staff", [("Gratitude", 0, 15), ("Respect", 0, 9)], "theme", ["Respect", "Respect"], [1, 0]),
+    ("Respect me", [("Gratitude", 0, 10), ("Helpfulness", 0, 7)], "text", ["Respect", "Helpfulness"], [1, 0]),
+    (
+        "Respect me",
+        [("Gratitude", 0, 10), ("Helpfulness", 0, 7), ("Respect", 0, 10)],
+        "text",
+        ["Respect", "Helpfulness", "Respect"],
+        [1, 0, 0],
+    ),
+]
+
+
+def _always_respect(spark):
+    """A k-NN model whose only exemplar is labelled Respect."""
+    ex = spark.createDataFrame([(1, [0.0] * 64, 0)], "exemplar_id long, embedding array<float>, class_id int")
+    cl = spark.createDataFrame([(0, "Respect")], "class_id int, theme string")
+    return ex, cl
+
+
+@pytest.mark.parametrize("comment,spec,mode,themes_after,relevant", RELABEL_CASES)
+def test_relabel(spark, comment, spec, mode, themes_after, relevant):
+    from themescope.models.standins import HashEncoder
+    from themescope.operators.classify import relabel_winners
+
+    th = themes(spark, [("Gratitude", 0, 0.5), ("Helpfulness", 1, 0.5), ("Respect", 2, 0.5)])
+    sp = spans(spark, [("k", t, i, comment[s:e], s, e) for i, (t, s, e) in enumerate(spec)])
+    ex, cl = _always_respect(spark)
+    rows = relabel_winners(sp, th, ex, cl, HashEncoder(), mode, k=1).orderBy("emit_pos").collect()
+    assert [r.theme for r in rows] == themes_after
+    assert [r.relevant for r in rows] == relevant
+
+
+def test_relabel_in_loop_order_sees_new_themes(spark):
+    from themescope.models.standins import HashEncoder
+    from themescope.operators.classify import relabel_in_loop_order
+
+    th = themes(spark, [("Gratitude", 0, 0.5), ("Helpfulness", 1, 0.5), ("Respect", 2, 0.5)])
+    comment = "Respect me"
+    spec = [("Gratitude", 0, 10), ("Helpfulness", 0, 7), ("Respect", 0, 10)]
+    sp = spans(spark, [("k", t, i, comment[s:e], s, e) for i, (t, s, e) in enumerate(spec)])
+    ex, cl = _always_respect(spark)
+    rows = relabel_in_loop_order(sp, th, ex, cl, HashEncoder(), k=1).orderBy("emit_pos").collect()
+    # The first span becomes Respect before it meets the third, so that pair is
+    # no longer cross-theme and the third span survives.
+    assert [r.theme for r in rows] == ["Respect", "Helpfulness", "Respect"]
+    assert [r.relevant for r in rows] == [1, 0, 1]

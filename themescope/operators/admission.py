@@ -29,7 +29,7 @@ def theme_lookup(theme_models: DataFrame) -> DataFrame:
 def with_theme_info(spans: DataFrame, theme_models: DataFrame) -> DataFrame:
     """Add ``theme_ord`` and effective ``threshold`` from the registry (left join)."""
     lk = theme_lookup(theme_models)
-    joined = spans.join(lk, spans["theme"] == lk["_th_theme"], "left")
+    joined = spans.join(lk, F.col("theme") == F.col("_th_theme"), "left")
     return joined.withColumn("theme_ord", F.col("_th_ord")).withColumn(
         "threshold", F.coalesce(F.col("_th_threshold"), effective_threshold(F.lit(None)))
     ).drop("_th_theme", "_th_ord", "_th_threshold")
@@ -47,7 +47,7 @@ def filter_threshold(spans: DataFrame, theme_models: DataFrame) -> DataFrame:
     float 0.9 falls just below a 0.9 threshold while a float 0.5 passes 0.5.
     """
     lk = theme_lookup(theme_models)
-    joined = spans.join(lk, spans["theme"] == lk["_th_theme"], "left")
+    joined = spans.join(lk, F.col("theme") == F.col("_th_theme"), "left")
     threshold = F.coalesce(F.col("_th_threshold"), effective_threshold(F.lit(None)))
     return (
         joined.where(passes_threshold(F.col("score"), threshold))
@@ -59,7 +59,7 @@ def filter_threshold(spans: DataFrame, theme_models: DataFrame) -> DataFrame:
 def filter_exclusions(spans: DataFrame, phrases: DataFrame) -> DataFrame:
     """Drop spans whose whole lower-cased (untrimmed) text is an exclusion phrase."""
     ex = bounded_broadcast(phrases.select(F.col("phrase").alias("_ex_phrase")))
-    return spans.join(ex, F.lower(spans["theme_text"]) == ex["_ex_phrase"], "left_anti").withColumn(
+    return spans.join(ex, F.lower(F.col("theme_text")) == F.col("_ex_phrase"), "left_anti").withColumn(
         "score", F.col("score").cast("double")
     )
 

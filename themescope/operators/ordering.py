@@ -71,7 +71,7 @@ def with_theme_order(spans: DataFrame, theme_order: DataFrame) -> DataFrame:
     lk = bounded_broadcast(
         theme_order.select(F.col("theme").alias("_o_theme"), F.col("theme_ord").cast("int").alias("theme_ord"))
     )
-    return spans.join(lk, spans["theme"] == lk["_o_theme"], "left").drop("_o_theme")
+    return spans.join(lk, F.col("theme") == F.col("_o_theme"), "left").drop("_o_theme")
 
 
 def distinct_spans(

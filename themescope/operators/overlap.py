@@ -68,8 +68,8 @@ def distinct_candidate_pairs(
     left = b.select(KEY, "_bucket", "min_start", "_bw", *[F.col(c).alias(c + "_a") for c in PAIR_ATTRS])
     right = b.select(F.col(KEY).alias("_k"), F.col("_bucket").alias("_bk"), *[F.col(c).alias(c + "_b") for c in PAIR_ATTRS])
     cond = (
-        (left[KEY] == right["_k"])
-        & (left["_bucket"] == right["_bk"])
+        (F.col(KEY) == F.col("_k"))
+        & (F.col("_bucket") == F.col("_bk"))
         & (F.col("d_ord_a") < F.col("d_ord_b"))
         & (F.col("theme_end_char_a") >= F.col("theme_start_char_b"))
         & (F.col("theme_end_char_b") >= F.col("theme_start_char_a"))
@@ -156,8 +156,9 @@ def expand_pairs(dpairs: DataFrame, d: DataFrame) -> DataFrame:
     two of its copies.  The positions are the rows' ``emit_pos``.
     """
     one = F.lit(1).cast("long")
+    std = [KEY] + [c + "_a" for c in PAIR_ATTRS] + [c + "_b" for c in PAIR_ATTRS]
     cross = (
-        dpairs.withColumn("_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies_a") - 1)))
+        dpairs.select(*std).withColumn("_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies_a") - 1)))
         .withColumn("_j", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies_b") - 1)))
         .withColumn("pos_a", F.col("first_pos_a") + F.col("_i"))
         .withColumn("pos_b", F.col("first_pos_b") + F.col("_j"))

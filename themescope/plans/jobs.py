@@ -589,3 +589,10 @@ def stream_comment_scoring(spark: SparkSession, folder: str) -> DataFrame:
         cross=_cross_theme(w),
         classifier=HashRecommendClassifier(),
     )
+
+
+def relabel_in_loop_order(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Cross-theme suppression with relabels applied in loop order, so later
+    pairs of a comment see a winner's new theme."""
+    w = Warehouse(spark, folder)
+    return classify.relabel_in_loop_order(_spans(w), w.theme_models, w.knn_exemplars, w.knn_classes, HashEncoder(), k)

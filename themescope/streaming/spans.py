@@ -22,8 +22,8 @@ def admitted_flag(stream: DataFrame, theme_models: DataFrame, phrases: DataFrame
     """Add ``admitted``: score at least the theme's threshold and text not excluded."""
     lk = admission.theme_lookup(theme_models)
     ex = bounded_broadcast(phrases.select(F.col("phrase").alias("_ex_phrase")).distinct())
-    j = stream.join(lk, stream["theme"] == lk["_th_theme"], "left").join(
-        ex, F.lower(stream["theme_text"]) == ex["_ex_phrase"], "left"
+    j = stream.join(lk, F.col("theme") == F.col("_th_theme"), "left").join(
+        ex, F.lower(F.col("theme_text")) == F.col("_ex_phrase"), "left"
     )
     threshold = F.coalesce(F.col("_th_threshold"), F.lit(0.5))
     ok = admission.passes_threshold(F.col("score"), threshold) & F.col("_ex_phrase").isNull()
