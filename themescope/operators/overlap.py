@@ -64,12 +64,24 @@ def distinct_candidate_pairs(
     suffixed ``_a`` / ``_b``.
     """
     keep = [KEY, "min_start", "_bw", "_bucket"] + PAIR_ATTRS
-    b = _bucketed(dspans, bucket_width, max_buckets).select(*keep)
+    # One hash exchange on (comment, bucket) serves both sides of the self-join.
+    b = _bucketed(dspans, bucket_width, max_buckets).select(*keep).repartition(KEY, "_bucket")
     left = b.select(KEY, "_bucket", "min_start", "_bw", *[F.col(c).alias(c + "_a") for c in PAIR_ATTRS])
-    right = b.select(F.col(KEY).alias("_k"), F.col("_bucket").alias("_bk"), *[F.col(c).alias(c + "_b") for c in PAIR_ATTRS])
+    right = b.select(
+        F.col(KEY).alias("_k"),
+        F.col("_bucket").alias("_bk"),
+        F.col("min_start").alias("_mn"),
+        F.col("_bw").alias("_bwb"),
+        *[F.col(c).alias(c + "_b") for c in PAIR_ATTRS],
+    )
+    # Bucket origin and width are per comment, so the last two tests always hold
+    # (written as differences so they stay residual, not join keys); they keep
+    # both sides' columns identical, so one exchange serves both.
     cond = (
         (F.col(KEY) == F.col("_k"))
         & (F.col("_bucket") == F.col("_bk"))
+        & (F.col("min_start") - F.col("_mn") == 0)
+        & (F.col("_bw") - F.col("_bwb") == 0)
         & (F.col("d_ord_a") < F.col("d_ord_b"))
         & (F.col("theme_end_char_a") >= F.col("theme_start_char_b"))
         & (F.col("theme_end_char_b") >= F.col("theme_start_char_a"))
@@ -77,7 +89,7 @@ def distinct_candidate_pairs(
     later_start = F.greatest(F.col("theme_start_char_a"), F.col("theme_start_char_b"))
     home = F.floor((later_start - F.col("min_start")) / F.col("_bw")).cast("long")
     pairs = left.join(right, cond, "inner").where(F.col("_bucket") == home)
-    return pairs.drop("_k", "_bk", "_bucket", "min_start", "_bw")
+    return pairs.drop("_k", "_bk", "_mn", "_bwb", "_bucket", "min_start", "_bw")
 
 
 def distinct_near_duplicates(dspans: DataFrame, **kw) -> DataFrame:
