@@ -258,3 +258,20 @@ def test_relabel_in_loop_order_sees_new_themes(spark):
     # no longer cross-theme and the third span survives.
     assert [r.theme for r in rows] == ["Respect", "Helpfulness", "Respect"]
     assert [r.relevant for r in rows] == [1, 0, 1]
+
+
+def test_source_query_binds_parameters(spark):
+    import datetime as dt
+
+    cm = comments(spark, [("A", "x"), ("B", None), ("C", "z"), ("D", "w")])
+    facts = spark.createDataFrame(
+        [("A", 7, dt.datetime(2024, 1, 2, 10)), ("B", 7, dt.datetime(2024, 1, 3)), ("C", 7, None), ("D", 8, dt.datetime(2024, 1, 2))],
+        "comment_unique_key string, up_id long, posted_date timestamp_ntz",
+    )
+    tables = {"cleaned_comments": cm, "comment_facts": facts}
+    rows = selection.run_source_query(spark, tables, 7).collect()
+    assert [r.comment_unique_key for r in rows] == ["C", "A"]
+    on_day = selection.run_source_query(spark, tables, 7, dt.date(2024, 1, 2)).collect()
+    assert [r.comment_unique_key for r in on_day] == ["A"]
+    with pytest.raises(ValueError):
+        selection.run_source_query(spark, tables, "7 OR 1=1")

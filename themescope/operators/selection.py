@@ -181,3 +181,38 @@ def repeated_comment_keys(comments: DataFrame, facts: DataFrame) -> DataFrame:
         F.col("dates").cast("long"),
         F.col("tenants").cast("long"),
     )
+
+
+# The default source query: a tenant's comments with text, newest first, at
+# most :n rows.  :up_id and :run_date are bound by Spark as typed parameters.
+SOURCE_QUERY = """
+SELECT c.comment_unique_key, CAST(f.posted_date AS DATE) AS posted_date, c.cleaned_comment
+FROM cleaned_comments c JOIN comment_facts f ON c.comment_unique_key = f.comment_unique_key
+WHERE f.up_id = :up_id AND c.cleaned_comment IS NOT NULL
+  AND (:run_date IS NULL OR CAST(f.posted_date AS DATE) = :run_date)
+ORDER BY posted_date DESC NULLS FIRST, c.comment_unique_key
+LIMIT :n
+"""
+
+
+def run_source_query(
+    spark,
+    tables: dict[str, DataFrame],
+    tenant,
+    run_date: dt.date | None = None,
+    n: int = DEFAULT_N,
+    query: str = SOURCE_QUERY,
+) -> DataFrame:
+    """Run a replaceable source query with the tenant, run date and row cap
+    bound as named parameters (never spliced into the text).
+
+    ``tables`` maps the view names the query uses to DataFrames.
+    """
+    t = require_tenant(tenant)
+    if run_date is not None and not isinstance(run_date, dt.date):
+        raise ValueError(f"run_date must be a date, got {run_date!r}")
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    args = {"up_id": t, "run_date": run_date, "n": int(n)}
+    used = {k: v for k, v in args.items() if f":{k}" in query}
+    return spark.sql(query, args=used)
