@@ -472,3 +472,13 @@ FROM votes v LEFT JOIN knn_classes k ON v.class_id = k.class_id WHERE v.r = 1
 
 # The raw export holds exactly the tenant's newest comments.
 EXPORT_TENANT_COMMENTS_SQL = LATEST_COMMENTS_SQL
+
+GROUP_SPANS_BY_COMMENT_SQL = (
+    "WITH" + RAW_SPANS_CTE + "," + _ordered("raw")
+    + """
+SELECT comment_unique_key, count(*) AS n_spans,
+  list(struct_pack(theme := theme, span_ord := span_ord, theme_text := theme_text,
+                   theme_start_char := theme_start_char, theme_end_char := theme_end_char, score := score)
+       ORDER BY emit_pos) AS spans
+FROM ord GROUP BY 1"""
+)
