@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from themescope.functions import text as tx
 from themescope.operators.ordering import distinct_spans, expand_copies
 from themescope.schema import KEY
+from themescope.session import cut_lineage
 
 # Width in code points of a position bucket, and the most buckets one span
 # may touch; a comment whose spans start further apart widens its buckets.
@@ -148,9 +149,16 @@ def row_flags(rows: DataFrame) -> DataFrame:
     return rows.withColumn("same_flag", same).withColumn("cross_flag", F.col("lost_cross"))
 
 
-def suppressed_rows(spans: DataFrame, theme_order: DataFrame, **kw) -> DataFrame:
-    """All span rows with ``emit_pos``, ``same_flag`` and ``cross_flag``."""
+def prepared(spans: DataFrame, theme_order: DataFrame, materialize: bool = True) -> DataFrame:
+    """Distinct spans in emission order with text features, written once to the
+    shared checkpoint folder when ``materialize`` (they feed several branches)."""
     d = with_text_features(distinct_spans(spans, theme_order))
+    return cut_lineage(d, "distinct-spans") if materialize else d
+
+
+def suppressed_rows(spans: DataFrame, theme_order: DataFrame, materialize: bool = True, **kw) -> DataFrame:
+    """All span rows with ``emit_pos``, ``same_flag`` and ``cross_flag``."""
+    d = prepared(spans, theme_order, materialize)
     near = distinct_near_duplicates(d, **kw)
     flags = suppression_flags(d, near)
     return row_flags(expand_copies(flags))
@@ -188,9 +196,9 @@ def expand_pairs(dpairs: DataFrame, d: DataFrame) -> DataFrame:
     return cross.unionByName(sel)
 
 
-def candidate_pair_rows(spans: DataFrame, theme_order: DataFrame, **kw) -> DataFrame:
+def candidate_pair_rows(spans: DataFrame, theme_order: DataFrame, materialize: bool = True, **kw) -> DataFrame:
     """Every pair of span rows of a comment whose ranges overlap or touch."""
-    d = with_text_features(distinct_spans(spans, theme_order))
+    d = prepared(spans, theme_order, materialize)
     dp = distinct_candidate_pairs(d, **kw)
     return expand_pairs(dp, d)
 
@@ -229,8 +237,8 @@ def pair_cosine(spans: DataFrame, theme_order: DataFrame, **kw) -> DataFrame:
     )
 
 
-def span_overlap_pairs(spans: DataFrame, theme_order: DataFrame, **kw) -> DataFrame:
-    d = with_text_features(distinct_spans(spans, theme_order))
+def span_overlap_pairs(spans: DataFrame, theme_order: DataFrame, materialize: bool = True, **kw) -> DataFrame:
+    d = prepared(spans, theme_order, materialize)
     dp = distinct_candidate_pairs(d, **kw).where(near_duplicate_expr())
     near_self = d.where(self_duplicate())
     p = expand_pairs(dp, near_self)
