@@ -81,3 +81,12 @@ def test_export_replaces_only_its_run_and_empty_is_readable(spark, tmp_path):
     assert spark.read.schema(EXPORT_SCHEMA).parquet(p1).count() == 1
     empty = spark.read.schema(EXPORT_SCHEMA).parquet(f"{root}/raw/run_date=2024-01-02/run_id=run-b")
     assert empty.count() == 0
+
+
+def test_catalog_tables_read_registered_views(spark):
+    from themescope.sources.tables import catalog_tables
+
+    spark.createDataFrame(TRICKY[:2], COMMENT_SCHEMA).createOrReplaceTempView("cc_view")
+    spark.createDataFrame([("K-1", 3)], "comment_unique_key string, up_id long").createOrReplaceTempView("cf_view")
+    c, f = catalog_tables(spark, "cc_view", "cf_view")
+    assert c.count() == 2 and f.count() == 1

@@ -58,3 +58,13 @@ class Warehouse:
     @property
     def run_ledger(self) -> DataFrame:
         return self.table("run_ledger")
+
+
+def catalog_tables(
+    spark: SparkSession,
+    comments: str = "cleaned_comments",
+    facts: str = "comment_facts",
+) -> tuple[DataFrame, DataFrame]:
+    """The comment and fact tables from the session catalog (any format the
+    catalog serves); both stay lazy, so filters reach the source."""
+    return spark.table(comments), spark.table(facts)
