@@ -596,3 +596,18 @@ def relabel_in_loop_order(spark: SparkSession, folder: str, k: int = 5) -> DataF
     pairs of a comment see a winner's new theme."""
     w = Warehouse(spark, folder)
     return classify.relabel_in_loop_order(_spans(w), w.theme_models, w.knn_exemplars, w.knn_classes, HashEncoder(), k)
+
+
+def invalid_span_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per theme: raw spans failing validation, by reason, and their share."""
+    w = Warehouse(spark, folder)
+    checked = cleanup.with_validity(cleanup.attach_text(_spans(w), w.comments))
+    return reports.invalid_span_rates(checked)
+
+
+def tenant_recommend_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tenant: the recommend labels of its surviving spans."""
+    w = Warehouse(spark, folder)
+    rows = cleaning.clean_scored_spans(_spans(w), w.comments, w.theme_models, _phrases(w))
+    classified = classify.classify_recommend(rows, HashRecommendClassifier())
+    return reports.tenant_recommend_mix(classified, w.facts)

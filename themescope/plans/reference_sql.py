@@ -482,3 +482,26 @@ SELECT comment_unique_key, count(*) AS n_spans,
        ORDER BY emit_pos) AS spans
 FROM ord GROUP BY 1"""
 )
+
+INVALID_SPAN_RATES_SQL = (
+    "WITH" + RAW_SPANS_CTE + "," + _checked("raw")
+    + """,
+tot AS (SELECT theme, count(*) AS total FROM chk GROUP BY 1)
+SELECT c.theme, c.reason, count(*) AS n, count(*) / max(t.total) AS share
+FROM chk c JOIN tot t ON c.theme = t.theme WHERE c.reason IS NOT NULL GROUP BY 1, 2"""
+)
+
+TENANT_RECOMMEND_MIX_SQL = (
+    CLASSIFY_RECOMMEND_SQL.replace(
+        "\nSELECT comment_unique_key, theme, span_ord, theme_text, relevant,",
+        ",\ncls AS (SELECT comment_unique_key, theme, span_ord, theme_text, relevant,",
+    )
+    + """),
+ten AS (SELECT DISTINCT comment_unique_key, up_id FROM comment_facts WHERE up_id > 0),
+per AS (
+  SELECT ten.up_id, cls.recommend, count(*) AS spans
+  FROM cls JOIN ten ON cls.comment_unique_key = ten.comment_unique_key
+  WHERE cls.recommend IS NOT NULL GROUP BY 1, 2
+)
+SELECT up_id, recommend, spans, spans / sum(spans) OVER (PARTITION BY up_id) AS share FROM per"""
+)

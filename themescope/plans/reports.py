@@ -208,3 +208,30 @@ def exclusion_hit_counts(spans: DataFrame, theme_models: DataFrame, phrases_df:
         F.coalesce(F.col("hits"), F.lit(0)).cast("long").alias("hits"),
         F.coalesce(F.col("themes"), F.lit(0)).cast("long").alias("themes"),
     )
+
+
+def invalid_span_rates(checked: DataFrame) -> DataFrame:
+    """Per theme and failure reason: invalid span rows and their share of the
+    theme's rows.  ``checked`` holds span rows with ``invalid_reason``."""
+    per = checked.groupBy("theme").agg(F.count(F.lit(1)).alias("_total"))
+    bad = checked.where(F.col("invalid_reason").isNotNull()).groupBy("theme", "invalid_reason").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return bad.join(per.select("theme", "_total"), "theme").select(
+        "theme",
+        F.col("invalid_reason").alias("reason"),
+        F.col("n").cast("long"),
+        (F.col("n") / F.col("_total")).alias("share"),
+    )
+
+
+def tenant_recommend_mix(classified: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per tenant and recommend label: surviving spans carrying it, and their
+    share of the tenant's classified spans."""
+    labelled = classified.where(F.col("recommend").isNotNull()).groupBy(KEY, "recommend").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    tenants = facts.where(F.col("up_id") > 0).select(KEY, "up_id").distinct()
+    per = labelled.join(tenants, KEY).groupBy("up_id", "recommend").agg(F.sum("_n").cast("long").alias("spans"))
+    total = F.sum("spans").over(Window.partitionBy("up_id"))
+    return per.withColumn("share", F.col("spans") / total)
