@@ -76,3 +76,71 @@ def test_latest_comments_stream_takes_late_rows(spark, wh, tmp_path):
     got = latest.run_latest_comments(stream, wh.comments, str(tmp_path / "out"), str(tmp_path / "ck"), n=5)
     want = selection.latest_comments_all_tenants(wh.comments, wh.facts, n=5)
     assert _same(got, want)
+
+
+def test_span_cleanup_restart_neither_loses_nor_repeats(spark, wh, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    phrases = exclusions_from_lines(wh.exclusion_lines)
+    staged = _split(wh.span_hits, str(tmp_path / "staging"), 3)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run():
+        stream = spark.readStream.schema(wh.span_hits.schema).option("recursiveFileLookup", "true").parquet(str(src))
+        return spans.run_span_cleanup(stream, wh.comments, wh.theme_models, phrases, out, ck)
+
+    spark.read.parquet(staged[0]).write.parquet(str(src / "a"))
+    run()
+    run()  # a restart with nothing new adds nothing
+    for i, folder in enumerate(staged[1:]):
+        spark.read.parquet(folder).write.parquet(str(src / f"b{i}"))
+    got = run()
+    adm = admission.admit_spans(wh.span_hits, wh.theme_models, phrases).drop("pattern_check_date")
+    want = cleanup.repair_boundaries(cleanup.flag_emoji(adm), wh.comments)
+    assert _same(got, want.select(*got.columns))
+
+
+def test_latest_comments_restart_gives_the_same_selection(spark, wh, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    facts = wh.facts.withColumn("_part", F.ntile(3).over(Window.orderBy("loaded_at")))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run():
+        stream = spark.readStream.schema(wh.facts.schema).option("recursiveFileLookup", "true").parquet(str(src))
+        return latest.run_latest_comments(stream, wh.comments, out, ck, n=3)
+
+    facts.where(F.col("_part") == 1).drop("_part").write.parquet(str(src / "p1"))
+    run()
+    for p in (2, 3):
+        facts.where(F.col("_part") == p).drop("_part").write.parquet(str(src / f"p{p}"))
+    got = run()
+    want = selection.latest_comments_all_tenants(wh.comments, wh.facts, n=3)
+    assert _same(got, want)
+
+
+def test_comment_scoring_scores_each_comment_once(spark, wh, tmp_path):
+    from themescope.models.standins import StandInSpanModels
+    from themescope.streaming.scoring import run_comment_scoring
+
+    src = tmp_path / "src"
+    src.mkdir()
+    phrases = exclusions_from_lines(wh.exclusion_lines)
+    comments = wh.comments
+    out, ck, ledger = str(tmp_path / "out"), str(tmp_path / "ck"), str(tmp_path / "ledger")
+
+    def run():
+        stream = spark.readStream.schema(comments.schema).option("recursiveFileLookup", "true").parquet(str(src))
+        return run_comment_scoring(stream, wh.theme_models, phrases, StandInSpanModels(), out, ck, ledger)
+
+    half = F.pmod(F.xxhash64("comment_unique_key"), F.lit(2))
+    comments.where(half == 0).write.parquet(str(src / "a"))
+    first = run()
+    # The second file repeats every comment of the first: they are not scored again.
+    comments.write.parquet(str(src / "b"))
+    got = run()
+    keys_a = {r[0] for r in first.select("comment_unique_key").distinct().collect()}
+    by_batch = got.groupBy("batch").agg(F.collect_set("comment_unique_key").alias("k")).collect()
+    later = set().union(*[set(r.k) for r in by_batch if r.batch != min(b.batch for b in by_batch)])
+    assert keys_a and not (keys_a & later)
+    assert got.where(F.col("relevant") == 1).count() > 0
