@@ -48,3 +48,38 @@ def test_clean_equals_the_loop_model(spark, docs, parts):
     want = bf.clean(rows, dict(cm_rows), model_themes, set(excl))
     want = sorted((r["key"], r["theme"], r["span_ord"], r["text"], r["start"], r["end"], r["relevant"]) for r in want)
     assert got == want
+
+
+@st.composite
+def span_layout(draw):
+    rows = []
+    n = draw(st.integers(1, 9))
+    for j in range(n):
+        s = draw(st.one_of(st.integers(-3, 40), st.sampled_from([10**9, -(10**6)])))
+        e = draw(st.one_of(st.integers(-3, 40), st.sampled_from([10**9])))
+        rows.append((draw(st.sampled_from(["A", "B"])), j, "x", s, e))
+    if draw(st.booleans()):
+        rows.append(rows[0])
+    return rows
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(span_layout(), min_size=1, max_size=3), st.integers(1, 5), st.integers(1, 4))
+def test_bucketed_pairs_equal_all_pairs(spark, docs, width, max_buckets):
+    from themescope.operators.overlap import span_candidate_pairs
+
+    th = themes(spark, [("A", 0, 0.5), ("B", 1, 0.5)])
+    rows = [(f"K{i}",) + r for i, rs in enumerate(docs) for r in rs]
+    got = span_candidate_pairs(
+        spans(spark, rows), th, materialize=False, bucket_width=width, max_buckets=max_buckets
+    ).collect()
+    got = sorted((r.comment_unique_key, r.pos_a, r.pos_b) for r in got)
+    want = []
+    for i, rs in enumerate(docs):
+        ordered = sorted(rs, key=lambda r: (0 if r[0] == "A" else 1, r[1], r[2], r[3], r[4]))
+        for a in range(len(ordered)):
+            for b in range(a + 1, len(ordered)):
+                x, y = ordered[a], ordered[b]
+                if x[4] >= y[3] and y[4] >= x[3]:
+                    want.append((f"K{i}", a + 1, b + 1))
+    assert got == sorted(want)
