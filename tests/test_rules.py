@@ -275,3 +275,24 @@ def test_source_query_binds_parameters(spark):
     assert [r.comment_unique_key for r in on_day] == ["A"]
     with pytest.raises(ValueError):
         selection.run_source_query(spark, tables, "7 OR 1=1")
+
+
+def test_comment_id_is_preferred_and_keyless_rows_stand_alone(spark):
+    from themescope.plans.runs import postprocess_spans
+
+    th = themes(spark, [("A", 0, 0.5)])
+    # Two keys share one comment_id: their spans are one comment and compete.
+    cm = spark.createDataFrame(
+        [("k1", 1, "very kind staff here"), ("k2", 1, "very kind staff here"), (None, 2, "very kind staff here")],
+        "comment_unique_key string, comment_id int, cleaned_comment string",
+    )
+    sp = spans(spark, [("k1", "A", 0, "very kind", 0, 9), ("k2", "A", 1, "very kind staff", 0, 15)]).withColumn(
+        "comment_id", F.lit(1)
+    )
+    rows = postprocess_spans(sp, cm, th, materialize=False).collect()
+    assert sorted((r.comment_unique_key, r.comment_id, r.relevant) for r in rows) == [("k1", 1, 0), ("k2", 1, 1)]
+    # Without comment_id, rows lacking a key do not compete with each other.
+    cm2 = comments(spark, [(None, "very kind staff here")])
+    sp2 = spans(spark, [(None, "A", 0, "very kind", 0, 9), (None, "A", 1, "very kind staff", 0, 15)])
+    rows2 = postprocess_spans(sp2, cm2, th, materialize=False).collect()
+    assert sorted((r.comment_unique_key, r.relevant) for r in rows2) == [(None, 1), (None, 1)]
