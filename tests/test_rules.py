@@ -296,3 +296,12 @@ def test_comment_id_is_preferred_and_keyless_rows_stand_alone(spark):
     sp2 = spans(spark, [(None, "A", 0, "very kind", 0, 9), (None, "A", 1, "very kind staff", 0, 15)])
     rows2 = postprocess_spans(sp2, cm2, th, materialize=False).collect()
     assert sorted((r.comment_unique_key, r.relevant) for r in rows2) == [(None, 1), (None, 1)]
+
+
+def test_small_dimensions_are_broadcast_without_counting(spark):
+    from themescope.operators.sizing import bounded_broadcast, estimated_bytes
+
+    df = themes(spark, [("A", 0, 0.5)])
+    assert estimated_bytes(df) is not None
+    plan = spans(spark, [("k", "A", 0, "x", 0, 1)]).join(bounded_broadcast(df), "theme")._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" in plan

@@ -24,7 +24,7 @@ DECOMPRESSION_FACTOR = 10
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimiser's size estimate for ``df``, or None when not available."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
 
