@@ -505,3 +505,25 @@ per AS (
 )
 SELECT up_id, recommend, spans, spans / sum(spans) OVER (PARTITION BY up_id) AS share FROM per"""
 )
+
+# Once drained, the span clean-up stream holds every admitted row, flagged for
+# emoji and repaired where valid (no suppression).
+STREAM_SPAN_CLEANUP_SQL = (
+    "WITH" + ADMITTED_CTE + "," + _checked("adm")
+    + f"""
+SELECT {SPAN_COLS}, score,
+  CAST(CASE WHEN regexp_matches(raw_text, {EMOJI}) THEN 0 ELSE 1 END AS BIGINT) AS relevant
+FROM rep2"""
+)
+
+STREAM_ADMITTED_SPAN_COUNTS_SQL = (
+    "WITH" + EXCLUSIONS_CTE
+    + """
+SELECT s.theme, count(*) AS emitted,
+  count(*) FILTER (WHERE CAST(s.score AS DOUBLE) >= coalesce(m.threshold, 0.5)
+                   AND lower(s.theme_text) NOT IN (SELECT phrase FROM ex)) AS admitted
+FROM span_hits s LEFT JOIN theme_models m ON s.theme = m.theme GROUP BY 1"""
+)
+
+# Once drained, the newest-n stream equals the batch selection for every tenant.
+STREAM_LATEST_COMMENTS_SQL = LATEST_COMMENTS_ALL_TENANTS_SQL
