@@ -17,8 +17,13 @@ TEXT_COL = "_comment_text"
 
 
 def comment_texts(comments: DataFrame, text_col: str = TEXT) -> DataFrame:
-    """One text per comment key (repeated rows of a key are copies)."""
-    return comments.groupBy(KEY).agg(F.max(F.col(text_col)).alias(TEXT_COL))
+    """One text per comment key.
+
+    Rows sharing a key are copies of one comment, so a hash-aggregated
+    ``distinct`` (combined map-side, no sort of the texts) leaves one row per
+    key.
+    """
+    return comments.select(KEY, F.col(text_col).alias(TEXT_COL)).distinct()
 
 
 def attach_text(spans: DataFrame, comments: DataFrame, text_col: str = TEXT) -> DataFrame:
