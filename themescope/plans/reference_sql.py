@@ -527,3 +527,59 @@ FROM span_hits s LEFT JOIN theme_models m ON s.theme = m.theme GROUP BY 1"""
 
 # Once drained, the newest-n stream equals the batch selection for every tenant.
 STREAM_LATEST_COMMENTS_SQL = LATEST_COMMENTS_ALL_TENANTS_SQL
+
+
+def _knn_ctes(texts_cte: str, k: int = 5) -> str:
+    """CTEs ``kt`` .. ``pred`` predicting a theme for each text of ``texts_cte``
+    (one column ``theme_text``) by a k-NN vote over the exemplars."""
+    return f"""
+kt AS (
+  SELECT theme_text,
+    CAST(list_transform(range(64), lambda i: (('0x' || substring(sha256(theme_text), i + 1, 1))::INT - 7.5) / 64) AS DOUBLE[]) AS v
+  FROM {texts_cte}
+),
+kd AS (
+  SELECT kt.theme_text, e.exemplar_id, e.class_id,
+    sqrt(list_sum(list_transform(range(64), lambda i: (kt.v[i + 1] - CAST(e.embedding[i + 1] AS DOUBLE)) ** 2))) AS dist
+  FROM kt, knn_exemplars e
+),
+knn AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY theme_text ORDER BY dist, exemplar_id) AS r FROM kd)
+  WHERE r <= {k}
+),
+kv AS (
+  SELECT theme_text, class_id, ROW_NUMBER() OVER (PARTITION BY theme_text ORDER BY count(*) DESC, class_id) AS r
+  FROM knn GROUP BY 1, 2
+),
+pred AS (
+  SELECT kv.theme_text, kc.theme AS predicted FROM kv LEFT JOIN knn_classes kc ON kv.class_id = kc.class_id WHERE kv.r = 1
+)"""
+
+
+RELABEL_WINNERS_SQL = (
+    _PAIR_PRELUDE
+    + """,
+xp AS (
+  SELECT *, CASE WHEN len_a < len_b THEN pos_b ELSE pos_a END AS winner,
+            CASE WHEN len_a < len_b THEN text_b ELSE text_a END AS wtext
+  FROM near WHERE theme_a <> theme_b
+),
+wt AS (SELECT DISTINCT wtext AS theme_text FROM xp),"""
+    + _knn_ctes("wt")
+    + """,
+relab AS (
+  SELECT xp.comment_unique_key, xp.winner, max(pred.predicted) AS new_theme
+  FROM xp JOIN pred ON xp.wtext = pred.theme_text
+  WHERE pred.predicted = xp.text_a OR pred.predicted = xp.text_b
+  GROUP BY 1, 2
+),
+lost AS (
+  SELECT comment_unique_key, loser, bool_or(theme_a = theme_b) AS same, bool_or(theme_a <> theme_b) AS cross_
+  FROM near GROUP BY 1, 2
+)
+SELECT o.comment_unique_key, o.emit_pos, o.theme AS original_theme, coalesce(r.new_theme, o.theme) AS theme, o.theme_text,
+  CAST(CASE WHEN coalesce(l.cross_, false) OR coalesce(l.same, false) THEN 0 ELSE 1 END AS BIGINT) AS relevant
+FROM ord o
+LEFT JOIN lost l ON o.comment_unique_key = l.comment_unique_key AND o.emit_pos = l.loser
+LEFT JOIN relab r ON o.comment_unique_key = r.comment_unique_key AND o.emit_pos = r.winner"""
+)
