@@ -125,7 +125,7 @@ def clean_scored_spans(
     text_col: str = TEXT,
     **kw,
 ) -> DataFrame:
-    """The shipped clean-up: one row per admitted span row, ``relevant`` 0 or 1.
+    """The standard clean-up: one row per admitted span row, ``relevant`` 0 or 1.
 
     Invalid spans are kept unchanged (count them with ``quarantine`` or the
     stage metrics); the row count equals the admitted count.

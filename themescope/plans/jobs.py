@@ -314,7 +314,8 @@ def suppress_cross_theme(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_scored_spans(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """The shipped clean-up of raw span output, written as Parquet."""
+    """The standard clean-up of raw span output (admission, emoji flag,
+    validation, repair, same-theme suppression), written as Parquet."""
     w = Warehouse(spark, folder)
     out = cleaning.clean_scored_spans(_spans(w), w.comments, w.theme_models, _phrases(w))
     path = out_path or work_dir(spark, "clean_scored_spans") + "/spans.parquet"
