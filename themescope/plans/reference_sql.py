@@ -583,3 +583,48 @@ FROM ord o
 LEFT JOIN lost l ON o.comment_unique_key = l.comment_unique_key AND o.emit_pos = l.loser
 LEFT JOIN relab r ON o.comment_unique_key = r.comment_unique_key AND o.emit_pos = r.winner"""
 )
+
+
+def _stand_in_triggers() -> str:
+    from themescope.models.standins import STAND_IN_TRIGGERS
+
+    return ", ".join(f"({_lit(t)}, {_lit(w)})" for t, w in STAND_IN_TRIGGERS.items())
+
+
+# Tokens are maximal runs of code points other than space, tab, CR and LF; a
+# token's start is the running length of the pieces before it.
+SCORE_SPANS_STAND_IN_SQL = f"""
+WITH c AS (
+  SELECT comment_unique_key, cleaned_comment AS t, row_number() OVER () AS rid
+  FROM cleaned_comments WHERE cleaned_comment IS NOT NULL
+),
+p AS (
+  SELECT *, regexp_extract_all(t, '[^ \\t\\r\\n]+') AS toks, regexp_extract_all(t, '[ \\t\\r\\n]+') AS seps,
+    CASE WHEN regexp_matches(t, '^[ \\t\\r\\n]') THEN 1 ELSE 0 END AS lead
+  FROM c
+),
+u AS (
+  SELECT rid, comment_unique_key, t, lead, seps, k, toks[k] AS tok,
+    length(toks[k]) + coalesce(length(seps[k + lead]), 0) AS step
+  FROM p, LATERAL (SELECT unnest(range(1, len(toks) + 1)) AS k)
+),
+s AS (
+  SELECT rid, comment_unique_key, t, k, tok,
+    CAST((CASE WHEN lead = 1 THEN length(seps[1]) ELSE 0 END)
+      + coalesce(sum(step) OVER (PARTITION BY rid ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS st
+  FROM u
+),
+tr AS (SELECT * FROM (VALUES {_stand_in_triggers()}) v(theme, trig)
+       WHERE theme IN (SELECT theme FROM theme_models WHERE model_uri IS NOT NULL)),
+hit AS (SELECT s.*, tr.theme FROM s JOIN tr ON lower(s.tok) = tr.trig),
+sp AS (
+  SELECT h.comment_unique_key, h.theme, h.k - 1 AS i, nn.n, h.st AS s0, e.st + length(e.tok) AS e0, h.t
+  FROM hit h CROSS JOIN (VALUES (2), (3), (4)) nn(n)
+  JOIN s e ON e.rid = h.rid AND e.k = h.k + nn.n - 1
+)
+SELECT comment_unique_key, theme, CAST(3 * i + n - 2 AS INTEGER) AS span_ord,
+  substring(t, s0 + 1, e0 - s0) AS theme_text, CAST(s0 AS BIGINT) AS theme_start_char, CAST(e0 AS BIGINT) AS theme_end_char,
+  CAST(i AS BIGINT) AS theme_start_token, CAST(i + n AS BIGINT) AS theme_end_token,
+  ('0x' || substring(md5(theme || '|' || substring(t, s0 + 1, e0 - s0)), 1, 4))::INT / 65536.0 AS score
+FROM sp
+"""
