@@ -76,3 +76,13 @@ def test_file_scoring_writes_one_shard_per_input_and_never_raises_relevance(spar
     assert {r.shard for r in out.select("shard").distinct().collect()} <= {0, 1, 2, 3}
     assert out.where("relevant not in (0, 1)").count() == 0
     assert out.where("relevant = 0 and recommend is not null").count() == 0
+
+
+def test_tenant_run_summary_counts_what_was_written(spark, tmp_path, data_dir):
+    small = os.path.join(data_dir, "sf0.001")
+    summary = jobs.tenant_scoring_run(spark, small, run_id="run-1", out_root=str(tmp_path)).collect()
+    assert summary and all(r.run_id == "run-1" for r in summary)
+    written = spark.read.parquet(summary[0].scored_prefix)
+    assert sum(r.n_rows for r in summary) == written.count()
+    exported = spark.read.parquet(summary[0].raw_prefix)
+    assert written.select("comment_unique_key").distinct().join(exported, "comment_unique_key", "left_anti").count() == 0
