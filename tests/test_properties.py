@@ -1,5 +1,6 @@
 """Property tests: the Spark clean-up equals the loop-based model of the rules
-on random comments and spans, and does not depend on partitioning."""
+on random comments and spans (made up for the tests from a small word list),
+and does not depend on partitioning."""
 
 import numpy as np
 from hypothesis import HealthCheck, given, settings

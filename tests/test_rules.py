@@ -1,4 +1,7 @@
-"""Hand-derived cases for each span rule."""
+"""Hand-derived cases for each span rule.
+
+Every comment, span and key below is made up for the tests.
+"""
 
 import numpy as np
 import pytest
