@@ -90,3 +90,38 @@ def test_catalog_tables_read_registered_views(spark):
     spark.createDataFrame([("K-1", 3)], "comment_unique_key string, up_id long").createOrReplaceTempView("cf_view")
     c, f = catalog_tables(spark, "cc_view", "cf_view")
     assert c.count() == 2 and f.count() == 1
+
+
+def test_theme_registry_from_json_keeps_model_order(spark, tmp_path):
+    from themescope.sources.config import load_themes_json
+
+    # Made-up model locations for the test.
+    (tmp_path / "models.json").write_text(
+        '{"Zeta": {"bucket": "b", "key": "z/model.tar.gz"}, "Alpha": {"bucket": "b", "key": "a/model.tar.gz"}}'
+    )
+    (tmp_path / "thresholds.json").write_text('{"Alpha": 0.8, "Unused": 0.3}')
+    rows = load_themes_json(spark, str(tmp_path / "models.json"), str(tmp_path / "thresholds.json")).orderBy("theme_ord").collect()
+    assert [(r.theme, r.theme_ord, r.threshold) for r in rows] == [("Zeta", 0, 0.5), ("Alpha", 1, 0.8)]
+    assert rows[0].model_uri == "s3://b/z/model.tar.gz"
+
+
+def test_exclusion_file_and_missing_file(spark, tmp_path):
+    from themescope.sources.config import load_exclusions_file
+
+    path = tmp_path / "exclude.txt"
+    path.write_text("Thank You \nthank you\n\n   \n\"nothing\"\n,")
+    got = sorted(r.phrase for r in load_exclusions_file(spark, str(path)).collect())
+    assert got == ['"nothing"', ",", "thank you"]
+    assert load_exclusions_file(spark, str(tmp_path / "absent.txt")).count() == 0
+
+
+def test_manifest_numbers_files_recursively_in_path_order(spark, tmp_path):
+    (tmp_path / "b").mkdir()
+    t = pa.table({"comment_unique_key": ["A"], "cleaned_comment": ["x"]})
+    pq.write_table(t, tmp_path / "b" / "2.parquet")
+    pq.write_table(t, tmp_path / "a.parquet")
+    pacsv.write_csv(t, tmp_path / "c.csv")
+    (tmp_path / "_SUCCESS").write_text("")
+    rows = files.scan_manifest(spark, str(tmp_path)).orderBy("shard").collect()
+    assert [os.path.relpath(r.path.replace("file:", ""), str(tmp_path)) for r in rows] == ["a.parquet", "b/2.parquet", "c.csv"]
+    assert [r.shard for r in rows] == [0, 1, 2]
