@@ -54,10 +54,12 @@ def made_up_rows(seed):
     return [(i * 3 - 50, t) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("tile", [2_000_000, 300])
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, tile):
+@pytest.mark.parametrize(("tile", "small", "large"), [(2_000_000, 128, 20_000), (300, 2, 20_000), (300, 128, 4)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, tile, small, large):
     monkeypatch.setattr(jaccard_join, "TILE_NGRAMS", tile)
-    rows = made_up_rows(tile)
+    monkeypatch.setattr(jaccard_join, "SMALL_BLOCK", small)
+    monkeypatch.setattr(jaccard_join, "LARGE_BLOCK", large)
+    rows = made_up_rows(tile + large)
     docs = spark.createDataFrame([(i, t, 7, "extra") for i, t in rows], SCHEMA).repartition(5)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_components(docs).collect()}
     assert got == all_pairs(rows)
@@ -89,7 +91,8 @@ def test_tree_search_misses_no_pair():
         keep = rng.random(300) < rng.uniform(0.7, 1)
         extra = rng.integers(0, 1 << 63, rng.integers(0, 60), dtype=np.uint64)
         sets.append(np.unique(np.concatenate([base[keep], extra])))
-    tree = jaccard_join.CountTree(sets)
+    sizes = np.array([len(x) for x in sets])
+    tree = jaccard_join.CountTree(jaccard_join.count_points(np.concatenate(sets), np.append(0, np.cumsum(sizes))), sizes)
     for i in range(0, 700, 50):
         own, found = sets[tree.order[i]], set(tree.search(i, 80).tolist())
         for j in range(i + 1, 700):

@@ -4,20 +4,22 @@ Documents link when the sets of their n-grams overlap enough; the job returns
 every document with the smallest document it reaches over links. No link between
 different texts is lost, and copies are never expanded into pairs:
 
-1. One pass hashes each text's n-grams and keeps the set's size and a signature.
+1. One pass hashes each text's n-grams and keeps the set's size, a signature and a
+   point: n-grams are hashed into groups, and each coordinate counts a group.
    Texts with equal sets share the signature and count as one from here on. The
    pass also adds up how often n-grams occur, in a table of fixed size.
 2. Two sets that overlap enough must share one of their rarest n-grams, so each
-   set announces these only. Sets that share one fall into the same family.
-3. Within a family, n-grams are hashed into groups and each set becomes a point
-   of group counts, indexed in an R-tree. The overlap of two sets is at most the
-   sum of their coordinates' minima, and of a set and a tree node at most that
-   with the node's upper corner; only pairs that pass this bound are verified on
-   the sets themselves. Large families are cut into tiles compared pairwise.
+   set announces these only. The sets that share one form a block.
+3. The overlap of two sets is at most the sum of their coordinates' minima, and of
+   a set and a node of an R-tree at most that with the node's upper corner. The
+   sets of a block that pass this bound with each other fall into one family.
+4. Within a family, the pairs that pass the bound are verified on the sets
+   themselves. Large families are cut into tiles compared pairwise.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,16 +41,42 @@ GROUPS = 64
 LEAF = 32
 FANOUT = 16
 
+# Blocks up to this size are compared by a table of all bounds, not by a tree.
+SMALL_BLOCK = 128
+
+# Sets in a block up to which it is split into families here. A larger one counts as
+# one family, which is then compared tile by tile.
+LARGE_BLOCK = 20_000
+
 # A family's n-grams held by one task: about 16 MB of hashes in each of two tiles.
 TILE_NGRAMS = 2_000_000
 
 
+_MEASURED = "doc long, n long, sig long, point binary, step long, segment int, counters binary"
+
+
 def _signatures(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(sets ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)])
     return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def count_points(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The group counts of each set, from all sets end to end."""
+    n = len(first) - 1
+    group = (sets >> np.uint64(40)).astype(np.int64) % GROUPS
+    owner = np.repeat(np.arange(n), np.diff(first))
+    return np.bincount(owner * GROUPS + group, minlength=n * GROUPS).reshape(-1, GROUPS)
+
+
+def _pack_points(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Points as 16-bit coordinates, rounded up where a step above 1 is needed."""
+    step = np.maximum(1, -(-points.max(1, initial=0) // 65535))
+    return (-(-points // step[:, None])).astype(np.uint16), step
+
+
 def _measure(size: int):
+    names = ["doc", "n", "sig", "point", "step", "segment", "counters"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(COUNTERS, np.uint32)
         any_rows = False
@@ -58,28 +86,31 @@ def _measure(size: int):
                 sets, first = shingle_sets(s, size)
                 counters += np.bincount((sets % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
                 n = len(s)
+                points, step = _pack_points(count_points(sets, first))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(s.first, n),
                         pa.array(np.diff(first)),
                         pa.array(_signatures(sets, first)),
+                        pa.array([p.tobytes() for p in points], pa.binary()),
+                        pa.array(step),
                         pa.nulls(n, pa.int32()),
                         pa.nulls(n, pa.binary()),
                     ],
-                    ["doc", "n", "sig", "segment", "counters"],
+                    names,
                 )
         if any_rows:
             parts = counters.reshape(-1, SEGMENT)
             k = len(parts)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.nulls(k, pa.int64()),
-                    pa.nulls(k, pa.int64()),
+                    *(pa.nulls(k, pa.int64()) for _ in range(3)),
+                    pa.nulls(k, pa.binary()),
                     pa.nulls(k, pa.int64()),
                     pa.array(np.arange(k, dtype=np.int32)),
                     pa.array([p.tobytes() for p in parts], pa.binary()),
                 ],
-                ["doc", "n", "sig", "segment", "counters"],
+                names,
             )
 
     return run
@@ -138,22 +169,48 @@ def _rarest(size: int, percent: int, ranks):
     return run
 
 
-def _share_ngram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by n-gram: every set with the first set of its n-gram."""
-    last, leader = None, 0
-    for batch in batches:
-        if not batch.num_rows:
+def _key_of(members: np.ndarray) -> np.ndarray:
+    return mix(members.view(np.uint64) ^ np.uint64(0x2545F4914F6CDD1D))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by n-gram and set: the members of every block of two or more.
+
+    N-grams shared by the same sets give one block, named by a hash of its members.
+    A block too large to wait for is named by its n-gram.
+    """
+
+    def rows(block: np.ndarray, sig: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(block.view(np.int64)), pa.array(sig)], ["block", "sig"])
+
+    ngram, sig = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    large = None  # the n-gram whose rows are passed on as they come
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            ngram = np.concatenate([ngram, batch.column(0).to_numpy()])
+            sig = np.concatenate([sig, batch.column(1).to_numpy()])
+        if not len(ngram):
             continue
-        ngram, sig = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        starts = np.ones(len(ngram), bool)
-        starts[1:] = ngram[1:] != ngram[:-1]
-        starts[0] = last is None or ngram[0] != last
-        at = np.maximum.accumulate(np.where(starts, np.arange(len(ngram)), -1))
-        leaders = np.where(at >= 0, sig[at], leader)
-        last, leader = ngram[-1], leaders[-1]
-        linked = leaders != sig
-        pairs = np.unique(np.stack([sig[linked], leaders[linked]], 1), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        fresh = np.ones(len(ngram), bool)
+        fresh[1:] = (ngram[1:] != ngram[:-1]) | (sig[1:] != sig[:-1])
+        ngram, sig = ngram[fresh], sig[fresh]
+        passing = int(np.searchsorted(ngram, large, side="right")) if large is not None and ngram[0] == large else 0
+        if passing:
+            yield rows(_key_of(ngram[:passing]), sig[:passing])
+            ngram, sig = ngram[passing:], sig[passing:]
+        last = len(ngram) if batch is None or not len(ngram) else int(np.searchsorted(ngram, ngram[-1]))
+        starts = np.flatnonzero(np.append(True, ngram[1:last] != ngram[: last - 1])) if last else np.zeros(0, np.int64)
+        if len(starts):
+            sizes = np.diff(np.append(starts, last))
+            names = np.add.reduceat(_key_of(sig[:last]), starts)
+            _, first = np.unique(names, return_index=True)
+            first = first[sizes[first] > 1]
+            yield rows(np.repeat(names[first], sizes[first]), sig[gather_ranges(starts[first], sizes[first])])
+        ngram, sig = ngram[last:], sig[last:]
+        if len(ngram) > LARGE_BLOCK:
+            large = ngram[0]
+            yield rows(_key_of(ngram), sig)
+            ngram, sig = ngram[:0], sig[:0]
 
 
 class CountTree:
@@ -162,14 +219,10 @@ class CountTree:
     Each node keeps its upper corner and its smallest set size.
     """
 
-    def __init__(self, sets: list[np.ndarray]):
-        sizes = np.array([len(x) for x in sets])
-        owner = np.repeat(np.arange(len(sets)), sizes)
-        group = (np.concatenate(sets) >> np.uint64(40)).astype(np.int64) % GROUPS
-        points = np.bincount(owner * GROUPS + group, minlength=len(sets) * GROUPS).reshape(-1, GROUPS)
+    def __init__(self, points: np.ndarray, sizes: np.ndarray):
         by_size = np.argsort(sizes, kind="stable")
-        slab = np.empty(len(sets), np.int64)
-        slab[by_size] = np.arange(len(sets)) // (LEAF * FANOUT)
+        slab = np.empty(len(sizes), np.int64)
+        slab[by_size] = np.arange(len(sizes)) // (LEAF * FANOUT)
         self.order = np.lexsort((points[:, 0], slab))
         self.points, self.sizes = points[self.order].astype(np.int32), sizes[self.order]
         self.leaves = self._pack(self.points, self.sizes, LEAF)
@@ -195,13 +248,82 @@ class CountTree:
         return passing(self.points, self.sizes, at[(at > i) & (at < len(self.points))])
 
 
+def bound_families(points: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Links, as pairs of positions, that join all sets whose bounds suffice."""
+    n = len(sizes)
+    if n <= SMALL_BLOCK:
+        bound = np.minimum(points[:, None], points[None]).sum(2)
+        near = (100 + percent) * bound >= percent * (sizes[:, None] + sizes[None])
+        search, order = (lambda i: np.flatnonzero(near[i])), np.arange(n)
+    else:
+        tree = CountTree(points, sizes)
+        search, order = (lambda i: tree.search(i, percent)), tree.order
+    family, links = np.arange(n), []
+    for i in range(n):
+        found = search(i)
+        for j in found[np.unique(family[found], return_index=True)[1]]:
+            if family[j] != family[i]:
+                links.append((order[i], order[j]))
+                family[family == family[j]] = family[i]
+    return np.array(links, np.int64).reshape(-1, 2)
+
+
+def _split_blocks(percent: int):
+    """From rows (block, sig, n, step, point) sorted by block: links into families."""
+
+    def links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+        pairs = np.unique(np.stack([a, b], 1), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    def split(rows: pa.Table) -> pa.RecordBatch:
+        block, sig, n, step = (rows.column(k).to_numpy() for k in range(4))
+        points = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint16).reshape(-1, GROUPS) * step[:, None]
+        starts = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
+        sizes = np.diff(np.append(starts, len(block)))
+        leader = np.repeat(starts, sizes)
+        near = (100 + percent) * np.minimum(points, points[leader]).sum(1) >= percent * (n + n[leader])
+        a, b = [sig[near]], [sig[leader[near]]]
+        for k in np.flatnonzero((sizes > 2) & (np.add.reduceat(~near, starts) > 0)):
+            own = slice(starts[k], starts[k] + sizes[k])
+            pairs = bound_families(points[own], n[own], percent)
+            a.append(sig[own][pairs[:, 0]])
+            b.append(sig[own][pairs[:, 1]])
+        return links(np.concatenate(a), np.concatenate(b))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: pa.Table | None = None
+        large = None  # the block that counts as one family, and its first set
+        for batch in itertools.chain(*(([b.slice(k, LARGE_BLOCK) for k in range(0, b.num_rows, LARGE_BLOCK)]) for b in batches)):
+            rows = pa.Table.from_batches([batch])
+            rows = rows if waiting is None else pa.concat_tables([waiting, rows])
+            block = rows.column(0).to_numpy()
+            if large is not None:
+                own = int(np.searchsorted(block, large[0], side="right"))
+                sig = rows.column(1).to_numpy()[:own]
+                yield links(sig, np.full(own, large[1]))
+                rows, block = rows.slice(own), block[own:]
+            last = int(np.searchsorted(block, block[-1])) if len(block) else 0
+            if last:
+                yield split(rows.slice(0, last))
+            waiting, large = rows.slice(last), None
+            if waiting.num_rows > LARGE_BLOCK:
+                sig = waiting.column(1).to_numpy()
+                yield links(sig, np.full(len(sig), sig[0]))
+                waiting, large = None, (block[-1], sig[0])
+        if waiting is not None and waiting.num_rows:
+            yield split(waiting)
+
+    return run
+
+
 def link_sets(sets: list[np.ndarray], tiles: np.ndarray, percent: int) -> np.ndarray:
     """Component of each set, as the position of one of its members.
 
     Sets are sorted arrays without repeats and not empty. With two tiles, only
     pairs across them are compared.
     """
-    tree = CountTree(sets)
+    sizes = np.array([len(x) for x in sets])
+    tree = CountTree(count_points(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)])), sizes)
     across = tiles.min() != tiles.max()
     ordered = [sets[k] for k in tree.order]
     tile = tiles[tree.order]
@@ -267,14 +389,21 @@ def ngram_components(
     ship_package(spark)
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
     measured = cut_lineage(
-        texts.mapInArrow(_measure(size), "doc long, n long, sig long, segment int, counters binary"), "ngram-sets"
+        texts.mapInArrow(_measure(size), _MEASURED), "ngram-sets"
     )
     points = measured.where("segment is null").select("doc", "n", "sig")
     ranks = spark.sparkContext.broadcast(_frequency_ranks(measured))
 
     announced = texts.select("text").mapInArrow(_rarest(size, percent, ranks), "ngram long, sig long")
+    blocks = announced.repartition("ngram").sortWithinPartitions("ngram", "sig").mapInArrow(_blocks, "block long, sig long")
+    located = measured.where("n > 0").groupBy("sig").agg(F.first("n").alias("n"), F.first("step").alias("step"), F.first("point").alias("point"))
     sharing = (
-        announced.repartition("ngram").sortWithinPartitions("ngram", "sig").mapInArrow(_share_ngram, "a long, b long")
+        blocks.distinct()
+        .join(located, "sig")
+        .select("block", "sig", "n", "step", "point")
+        .repartition("block")
+        .sortWithinPartitions("block", "sig")
+        .mapInArrow(_split_blocks(percent), "a long, b long")
     )
     inner = connected_components(sharing)
     families = inner.select(F.col("node").alias("sig"), F.col("root").alias("family")).unionByName(
