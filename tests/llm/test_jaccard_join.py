@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from themescope.llm import jaccard_join
@@ -54,12 +55,10 @@ def made_up_rows(seed):
     return [(i * 3 - 50, t) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize(("tile", "small", "large"), [(2_000_000, 128, 20_000), (300, 2, 20_000), (300, 128, 4)])
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, tile, small, large):
+@pytest.mark.parametrize("tile", [2_000_000, 300])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, tile):
     monkeypatch.setattr(jaccard_join, "TILE_NGRAMS", tile)
-    monkeypatch.setattr(jaccard_join, "SMALL_BLOCK", small)
-    monkeypatch.setattr(jaccard_join, "LARGE_BLOCK", large)
-    rows = made_up_rows(tile + large)
+    rows = made_up_rows(tile)
     docs = spark.createDataFrame([(i, t, 7, "extra") for i, t in rows], SCHEMA).repartition(5)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_components(docs).collect()}
     assert got == all_pairs(rows)
@@ -99,3 +98,37 @@ def test_tree_search_misses_no_pair():
             other = sets[tree.order[j]]
             both = len(np.intersect1d(own, other, assume_unique=True))
             assert 180 * both < 80 * (len(own) + len(other)) or j in found
+
+
+@pytest.mark.parametrize(("small", "large", "batch"), [(128, 20_000, 1000), (2, 20_000, 7), (128, 5, 3)])
+def test_blocks_keep_similar_sets_in_one_family(monkeypatch, small, large, batch):
+    """Blocks of all sizes, cut over batches, against a comparison of all sets."""
+    monkeypatch.setattr(jaccard_join, "SMALL_BLOCK", small)
+    monkeypatch.setattr(jaccard_join, "LARGE_BLOCK", large)
+    rng = np.random.default_rng(large + batch)
+    sets = []
+    for _ in range(12):
+        base = rng.integers(0, 1 << 63, rng.integers(5, 90), dtype=np.uint64)
+        sets += [np.unique(np.append(base[rng.random(len(base)) < 0.95], base[:1])) for _ in range(rng.integers(1, 12))]
+    first = np.append(0, np.cumsum([len(x) for x in sets]))
+    flat = np.concatenate(sets)
+    sig = jaccard_join._signatures(flat, first)
+    points, step = jaccard_join._pack_points(jaccard_join.count_points(flat, first))
+    rows = sorted(zip(flat.view(np.int64).tolist(), np.repeat(sig, np.diff(first)).tolist(), strict=True))
+
+    def batches(rows, types):
+        for k in range(0, len(rows), batch):
+            part = zip(*rows[k : k + batch], strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(part, types, strict=True)], [str(i) for i in range(len(types))])
+
+    blocks = {r for b in jaccard_join._blocks(80)(batches(rows, [pa.int64()] * 2)) for r in zip(*b.to_pydict().values(), strict=True)}
+    place = {s: k for k, s in enumerate(sig.tolist())}
+    located = [(b, s, len(sets[place[s]]), int(step[place[s]]), points[place[s]].tobytes()) for b, s in sorted(blocks)]
+    root = {s: s for s in place}
+    for b in jaccard_join._split_blocks(80)(batches(located, [pa.int64()] * 4 + [pa.binary()])):
+        for x, y in zip(*b.to_pydict().values(), strict=True):
+            root = {k: root[y] if v == root[x] else v for k, v in root.items()}
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if 180 * len(np.intersect1d(x, y)) >= 80 * (len(x) + len(y)):
+                assert root[int(sig[i])] == root[int(sig[j])]

@@ -36,11 +36,15 @@ from themescope.session import cut_lineage, ship_package
 COUNTERS = 1 << 20
 SEGMENT = 1 << 14
 
-# N-gram groups, that is dimensions of the indexed points.
-GROUPS = 64
+# N-gram groups, that is dimensions of the indexed points. Fewer would not tell long
+# texts apart: their counts all come close to the mean.
+GROUPS = 256
 LEAF = 32
 FANOUT = 16
 
+# Steps of a set's size in its name, for each factor of e.
+SIZE_STEPS = 100
+
 # Blocks up to this size are compared by a table of all bounds, not by a tree.
 SMALL_BLOCK = 128
 
@@ -56,8 +60,15 @@ _MEASURED = "doc long, n long, sig long, point binary, step long, segment int, c
 
 
 def _signatures(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A 63-bit name of each set: its size in steps of 1 %, then a hash of its members.
+
+    Names therefore sort by size.
+    """
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(sets ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)])
-    return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
+    n = np.diff(first)
+    hashes = mix(sums[first[1:]] - sums[first[:-1]] + n.astype(np.uint64)) >> np.uint64(12)
+    steps = (np.log(np.maximum(n, 1)) * SIZE_STEPS).astype(np.uint64)
+    return ((steps << np.uint64(52)) | hashes).view(np.int64)
 
 
 def count_points(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -69,9 +80,9 @@ def count_points(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _pack_points(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Points as 16-bit coordinates, rounded up where a step above 1 is needed."""
-    step = np.maximum(1, -(-points.max(1, initial=0) // 65535))
-    return (-(-points // step[:, None])).astype(np.uint16), step
+    """Points as 8-bit coordinates, rounded up where a step above 1 is needed."""
+    step = np.maximum(1, -(-points.max(1, initial=0) // 255))
+    return (-(-points // step[:, None])).astype(np.uint8), step
 
 
 def _measure(size: int):
@@ -173,44 +184,51 @@ def _key_of(members: np.ndarray) -> np.ndarray:
     return mix(members.view(np.uint64) ^ np.uint64(0x2545F4914F6CDD1D))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(percent: int):
     """From rows sorted by n-gram and set: the members of every block of two or more.
 
-    N-grams shared by the same sets give one block, named by a hash of its members.
-    A block too large to wait for is named by its n-gram.
+    A block ends where the next set is too large to link with any before it. N-grams
+    shared by the same sets give one block, named by a hash of its members. A block
+    too large to wait for is named by its n-gram.
     """
+    widest = int(np.log(100 / percent) * SIZE_STEPS) + 1
 
     def rows(block: np.ndarray, sig: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(block.view(np.int64)), pa.array(sig)], ["block", "sig"])
 
-    ngram, sig = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    large = None  # the n-gram whose rows are passed on as they come
-    for batch in itertools.chain(batches, [None]):
-        if batch is not None:
-            ngram = np.concatenate([ngram, batch.column(0).to_numpy()])
-            sig = np.concatenate([sig, batch.column(1).to_numpy()])
-        if not len(ngram):
-            continue
-        fresh = np.ones(len(ngram), bool)
-        fresh[1:] = (ngram[1:] != ngram[:-1]) | (sig[1:] != sig[:-1])
-        ngram, sig = ngram[fresh], sig[fresh]
-        passing = int(np.searchsorted(ngram, large, side="right")) if large is not None and ngram[0] == large else 0
-        if passing:
-            yield rows(_key_of(ngram[:passing]), sig[:passing])
-            ngram, sig = ngram[passing:], sig[passing:]
-        last = len(ngram) if batch is None or not len(ngram) else int(np.searchsorted(ngram, ngram[-1]))
-        starts = np.flatnonzero(np.append(True, ngram[1:last] != ngram[: last - 1])) if last else np.zeros(0, np.int64)
-        if len(starts):
-            sizes = np.diff(np.append(starts, last))
-            names = np.add.reduceat(_key_of(sig[:last]), starts)
-            _, first = np.unique(names, return_index=True)
-            first = first[sizes[first] > 1]
-            yield rows(np.repeat(names[first], sizes[first]), sig[gather_ranges(starts[first], sizes[first])])
-        ngram, sig = ngram[last:], sig[last:]
-        if len(ngram) > LARGE_BLOCK:
-            large = ngram[0]
-            yield rows(_key_of(ngram), sig)
-            ngram, sig = ngram[:0], sig[:0]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ngram, sig = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        large = None  # the n-gram whose rows are passed on as they come
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                ngram = np.concatenate([ngram, batch.column(0).to_numpy()])
+                sig = np.concatenate([sig, batch.column(1).to_numpy()])
+            if not len(ngram):
+                continue
+            fresh = np.ones(len(ngram), bool)
+            fresh[1:] = (ngram[1:] != ngram[:-1]) | (sig[1:] != sig[:-1])
+            ngram, sig = ngram[fresh], sig[fresh]
+            passing = int(np.searchsorted(ngram, large, side="right")) if large is not None and ngram[0] == large else 0
+            if passing:
+                yield rows(_key_of(ngram[:passing]), sig[:passing])
+                ngram, sig = ngram[passing:], sig[passing:]
+            last = len(ngram) if batch is None or not len(ngram) else int(np.searchsorted(ngram, ngram[-1]))
+            size = sig[:last] >> 52
+            apart = (ngram[1:last] != ngram[: max(last - 1, 0)]) | (np.diff(size) > widest)
+            starts = np.flatnonzero(np.append(True, apart)) if last else np.zeros(0, np.int64)
+            if len(starts):
+                sizes = np.diff(np.append(starts, last))
+                names = np.add.reduceat(_key_of(sig[:last]), starts)
+                _, first = np.unique(names, return_index=True)
+                first = first[sizes[first] > 1]
+                yield rows(np.repeat(names[first], sizes[first]), sig[gather_ranges(starts[first], sizes[first])])
+            ngram, sig = ngram[last:], sig[last:]
+            if len(ngram) > LARGE_BLOCK:
+                large = ngram[0]
+                yield rows(_key_of(ngram), sig)
+                ngram, sig = ngram[:0], sig[:0]
+
+    return run
 
 
 class CountTree:
@@ -277,7 +295,7 @@ def _split_blocks(percent: int):
 
     def split(rows: pa.Table) -> pa.RecordBatch:
         block, sig, n, step = (rows.column(k).to_numpy() for k in range(4))
-        points = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint16).reshape(-1, GROUPS) * step[:, None]
+        points = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint8).reshape(-1, GROUPS) * step[:, None].astype(np.int32)
         starts = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
         sizes = np.diff(np.append(starts, len(block)))
         leader = np.repeat(starts, sizes)
@@ -395,7 +413,7 @@ def ngram_components(
     ranks = spark.sparkContext.broadcast(_frequency_ranks(measured))
 
     announced = texts.select("text").mapInArrow(_rarest(size, percent, ranks), "ngram long, sig long")
-    blocks = announced.repartition("ngram").sortWithinPartitions("ngram", "sig").mapInArrow(_blocks, "block long, sig long")
+    blocks = announced.repartition("ngram").sortWithinPartitions("ngram", "sig").mapInArrow(_blocks(percent), "block long, sig long")
     located = measured.where("n > 0").groupBy("sig").agg(F.first("n").alias("n"), F.first("step").alias("step"), F.first("point").alias("point"))
     sharing = (
         blocks.distinct()
