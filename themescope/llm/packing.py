@@ -76,8 +76,12 @@ def _pack_groups(lengths: Sequence[int], overhead: int):
             nonlocal number
             rows = pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
             waiting.clear()
-            bins, offsets, sizes = pack(rows.column("size").to_numpy(), lengths, overhead)
-            columns = [*rows.columns, pa.array(bins + number), pa.array(offsets), pa.array(sizes[bins])]
+            size = rows.column("size").to_numpy()
+            empty = size == 0
+            bins, offsets, sizes = pack(size[~empty], lengths, overhead)
+            placed = np.zeros((3, len(size)), np.int64)
+            placed[:, ~empty] = bins + number, offsets, sizes[bins]
+            columns = [*rows.columns, *(pa.array(x, mask=empty) for x in placed)]
             number += len(sizes)
             return pa.RecordBatch.from_arrays(columns, [*rows.schema.names, "sequence_id", "offset", "sequence_length"])
 
@@ -109,18 +113,13 @@ def pack_documents(
     ship_package(sizes.sparkSession)
     longest = max(lengths)
     rows = sizes.select(F.col(id_column).cast("long").alias("doc"), F.coalesce(F.col(size_column).cast("long"), F.lit(0)).alias("n"))
-    pieces = rows.where("n > 0").select(
-        "doc", "n", F.explode(F.expr(f"sequence(0L, n - 1, {longest}L)")).alias("start")
-    ).select("doc", "start", F.least(F.lit(longest), F.col("n") - F.col("start")).cast("long").alias("size"))
+    last = F.greatest(F.col("n") - 1, F.lit(0))
+    pieces = rows.select("doc", "n", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(longest).cast("long"))).alias("start"))
+    pieces = pieces.select("doc", "start", F.greatest(F.least(F.lit(longest), F.col("n") - F.col("start")), F.lit(0)).cast("long").alias("size"))
     schema = "doc long, start long, size long, sequence_id long, offset long, sequence_length long"
-    packed = (
+    return (
         pieces.repartition(F.xxhash64("doc", "start"))
         .sortWithinPartitions(F.xxhash64("doc", "start"), "doc", "start", "size")
         .mapInArrow(_pack_groups(tuple(lengths), overhead), schema)
+        .withColumnRenamed("doc", id_column)
     )
-    nothing = F.lit(None).cast("long")
-    empty = rows.where("n <= 0").select(
-        "doc", F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("size"),
-        nothing.alias("sequence_id"), nothing.alias("offset"), nothing.alias("sequence_length"),
-    )
-    return packed.unionByName(empty).withColumnRenamed("doc", id_column)

@@ -24,7 +24,7 @@ from themescope.session import ship_package
 ROW_IDS = 250_000
 
 # Distinct words that a worker process remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 SCHEMA = "shard int, first long, docs array<long>, sizes array<int>, words binary, blocks binary, escapes binary"
 
