@@ -65,14 +65,14 @@ def span_layout(draw):
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(span_layout(), min_size=1, max_size=3), st.integers(1, 5), st.integers(1, 4))
-def test_bucketed_pairs_equal_all_pairs(spark, docs, width, max_buckets):
+@given(st.lists(span_layout(), min_size=1, max_size=3), st.integers(1, 5))
+def test_pairs_by_cells_equal_all_pairs(spark, docs, width):
     from themescope.operators.overlap import span_candidate_pairs
 
     th = themes(spark, [("A", 0, 0.5), ("B", 1, 0.5)])
     rows = [(f"K{i}",) + r for i, rs in enumerate(docs) for r in rs]
     got = span_candidate_pairs(
-        spans(spark, rows), th, materialize=False, bucket_width=width, max_buckets=max_buckets
+        spans(spark, rows), th, materialize=False, cell_width=width
     ).collect()
     got = sorted((r.comment_unique_key, r.pos_a, r.pos_b) for r in got)
     want = []

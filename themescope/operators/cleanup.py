@@ -11,24 +11,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themescope.functions.emoji import contains_emoji
-from themescope.schema import ABSORBED_MARKS, KEY, TEXT, TRIM_CHARS
+from themescope.schema import ABSORBED_MARKS, INPUT_KEY, KEY, TEXT, TRIM_CHARS
 
 TEXT_COL = "_comment_text"
 
+# Hash of the text a span was found in, for spans that know it.
+TEXT_ID = "_text_id"
+
 
 def comment_texts(comments: DataFrame, text_col: str = TEXT) -> DataFrame:
-    """One text per comment key.
+    """One text per comment key, or per key and text where rows tell them apart.
 
-    Rows sharing a key are copies of one comment, so a hash-aggregated
-    ``distinct`` (combined map-side, no sort of the texts) leaves one row per
-    key.
+    Rows sharing a key are copies of one comment. They are partitioned by key
+    first, so the texts are shuffled once for the ``distinct`` and the join.
     """
-    return comments.select(KEY, F.col(text_col).alias(TEXT_COL)).distinct()
+    ids = [c for c in (KEY, TEXT_ID, INPUT_KEY) if c in comments.columns]
+    return comments.select(*ids, F.col(text_col).alias(TEXT_COL)).repartition(KEY).distinct()
 
 
 def attach_text(spans: DataFrame, comments: DataFrame, text_col: str = TEXT) -> DataFrame:
-    """Left-join each span to its comment's text as ``_comment_text``."""
-    return spans.join(comment_texts(comments, text_col), KEY, "left")
+    """Left-join each span to its comment's text as ``_comment_text``.
+
+    Several texts may share a grouping key; a span then gets the text it was found
+    in, known by the text's hash or by the key of the input row.
+    """
+    texts = comment_texts(comments, text_col)
+    own = TEXT_ID if TEXT_ID in spans.columns and TEXT_ID in texts.columns else INPUT_KEY
+    on = [KEY, own] if own in spans.columns and own in texts.columns else [KEY]
+    texts = texts.select(*on, TEXT_COL)
+    return spans.join(texts.distinct() if own == TEXT_ID else texts, on, "left")
 
 
 def flag_emoji(spans: DataFrame) -> DataFrame:

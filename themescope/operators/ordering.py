@@ -50,7 +50,7 @@ def order_columns(extra_tiebreak: list[str] | None = None) -> list[F.Column]:
 
 def number_distinct(dspans: DataFrame, extra_tiebreak: list[str] | None = None) -> DataFrame:
     """Per comment: ``d_ord`` (rank of the distinct span), ``first_pos`` (emit_pos
-    of its first copy) and the comment's smallest and largest span start."""
+    of its first copy) and the length of the comment's longest span."""
     w = Window.partitionBy(KEY).orderBy(*order_columns(extra_tiebreak))
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -58,8 +58,7 @@ def number_distinct(dspans: DataFrame, extra_tiebreak: list[str] | None = None)
         {
             "d_ord": F.row_number().over(w).cast("long"),
             "first_pos": F.coalesce(F.sum("copies").over(before), F.lit(0)).cast("long") + 1,
-            "min_start": F.min("theme_start_char").over(whole),
-            "max_start": F.max("theme_start_char").over(whole),
+            "longest": F.max(F.abs(F.col("theme_end_char") - F.col("theme_start_char"))).over(whole),
         }
     )
 

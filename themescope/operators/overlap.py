@@ -7,11 +7,11 @@ flagged (``relevant = 0``); the stronger one has the longer text, or on equal
 length the earlier emission position.  Flagged spans still flag others, so the
 result is an existence test and can be written as joins instead of loops.
 
-Pairs are found by a self-join on ``(comment, position bucket)``: each
-distinct span is replicated into the fixed-width buckets its closed character
-range touches, and a pair is kept only in the bucket of the later start.  A
-long comment's spans thus split into many small join groups, instead of one
-all-pairs group per comment.  Copies of a span are handled analytically (see
+Pairs are found by a join on ``(comment, level, cell)``.  A span's length gives
+its level, whose cells are at least as wide as the span, so it touches two at most.
+Two spans meet at the level of the longer one, in the cell of the later start.  A
+long comment's spans thus split into many small join groups, and a span with wrong
+offsets changes nothing for the others.  Copies of a span are handled analytically (see
 ``ordering``), so they never produce pairs here.
 """
 
@@ -25,10 +25,8 @@ from themescope.operators.ordering import distinct_spans, expand_copies
 from themescope.schema import KEY
 from themescope.session import cut_lineage
 
-# Width in code points of a position bucket, and the most buckets one span
-# may touch; a comment whose spans start further apart widens its buckets.
-BUCKET_WIDTH = 64
-MAX_BUCKETS = 2048
+# Width in code points of the cells of level 0; each level doubles it.
+CELL_WIDTH = 128
 
 PAIR_ATTRS = ["d_ord", "first_pos", "copies", "theme", "theme_text", "theme_start_char", "theme_end_char", "tlen", "words", "toks", "tcounts", "tnorm"]
 
@@ -44,53 +42,45 @@ def with_text_features(dspans: DataFrame) -> DataFrame:
     return counted.withColumn("tnorm", tx.squared_norm(F.col("tcounts")))
 
 
-def _bucketed(dspans: DataFrame, bucket_width: int, max_buckets: int) -> DataFrame:
-    s, e = F.col("theme_start_char"), F.col("theme_end_char")
-    mn, mx = F.col("min_start"), F.col("max_start")
-    width = F.greatest(F.lit(bucket_width).cast("long"), F.ceil((mx - mn + 1) / F.lit(max_buckets)).cast("long"))
-    lo = F.greatest(F.least(s, e), mn)
-    hi = F.least(F.greatest(s, e), mx)
-    first = F.floor((lo - mn) / width).cast("long")
-    last = F.floor((hi - mn) / width).cast("long")
-    return dspans.withColumn("_bw", width).withColumn("_bucket", F.explode(F.sequence(first, last)))
+def _in_cells(dspans: DataFrame, cell_width: int) -> DataFrame:
+    """Every span in the cells it touches, at its own level (``_own``) and at the
+    levels of longer spans of its comment."""
+    low, high = F.least("theme_start_char", "theme_end_char"), F.greatest("theme_start_char", "theme_end_char")
 
+    def level(length: F.Column) -> F.Column:
+        return F.greatest(F.ceil(F.log2((length + 1) / F.lit(cell_width))), F.lit(0)).cast("int")
 
-def distinct_candidate_pairs(
-    dspans: DataFrame, bucket_width: int = BUCKET_WIDTH, max_buckets: int = MAX_BUCKETS
-) -> DataFrame:
+    own = level(high - low)
+    levels = dspans.withColumn("_own_level", own).withColumn("_level", F.explode(F.sequence(own, F.greatest(own, level(F.col("longest"))))))
+    width = F.lit(cell_width) * F.pow(F.lit(2), F.col("_level"))
+    cells = F.sequence(F.floor(low / width).cast("long"), F.floor(high / width).cast("long"))
+    return levels.withColumn("_cell", F.explode(cells)).withColumn("_own", F.col("_level") == F.col("_own_level"))
+
+
+def distinct_candidate_pairs(dspans: DataFrame, cell_width: int = CELL_WIDTH) -> DataFrame:
     """Pairs of distinct spans (a before b) whose closed ranges intersect.
 
     Input: output of ``distinct_spans`` plus ``with_text_features``.  Output
     columns are ``comment_unique_key`` plus every ``PAIR_ATTRS`` column
     suffixed ``_a`` / ``_b``.
     """
-    keep = [KEY, "min_start", "_bw", "_bucket"] + PAIR_ATTRS
-    # One hash exchange on (comment, bucket) serves both sides of the self-join.
-    b = _bucketed(dspans, bucket_width, max_buckets).select(*keep).repartition(KEY, "_bucket")
-    left = b.select(KEY, "_bucket", "min_start", "_bw", *[F.col(c).alias(c + "_a") for c in PAIR_ATTRS])
-    right = b.select(
-        F.col(KEY).alias("_k"),
-        F.col("_bucket").alias("_bk"),
-        F.col("min_start").alias("_mn"),
-        F.col("_bw").alias("_bwb"),
-        *[F.col(c).alias(c + "_b") for c in PAIR_ATTRS],
-    )
-    # Bucket origin and width are per comment, so the last two tests always hold
-    # (written as differences so they stay residual, not join keys); they keep
-    # both sides' columns identical, so one exchange serves both.
-    cond = (
-        (F.col(KEY) == F.col("_k"))
-        & (F.col("_bucket") == F.col("_bk"))
-        & (F.col("min_start") - F.col("_mn") == 0)
-        & (F.col("_bw") - F.col("_bwb") == 0)
-        & (F.col("d_ord_a") < F.col("d_ord_b"))
-        & (F.col("theme_end_char_a") >= F.col("theme_start_char_b"))
-        & (F.col("theme_end_char_b") >= F.col("theme_start_char_a"))
+    place = [KEY, "_level", "_cell"]
+    cells = _in_cells(dspans, cell_width)
+    left = cells.where("_own").select(*place, F.struct(*PAIR_ATTRS).alias("_x"))
+    right = cells.select(*place, "_own", F.struct(*PAIR_ATTRS).alias("_y"))
+    x, y = F.col("_x"), F.col("_y")
+    later_start = F.greatest(x["theme_start_char"], y["theme_start_char"])
+    width = F.lit(cell_width) * F.pow(F.lit(2), F.col("_level"))
+    pairs = left.join(right, place).where(
+        (~F.col("_own") | (x["d_ord"] < y["d_ord"]))
+        & (x["theme_end_char"] >= y["theme_start_char"])
+        & (y["theme_end_char"] >= x["theme_start_char"])
+        & (F.col("_cell") == F.floor(later_start / width))
     )
-    later_start = F.greatest(F.col("theme_start_char_a"), F.col("theme_start_char_b"))
-    home = F.floor((later_start - F.col("min_start")) / F.col("_bw")).cast("long")
-    pairs = left.join(right, cond, "inner").where(F.col("_bucket") == home)
-    return pairs.drop("_k", "_bk", "_mn", "_bwb", "_bucket", "min_start", "_bw")
+    first = x["d_ord"] < y["d_ord"]
+    a, b = F.when(first, x).otherwise(y), F.when(first, y).otherwise(x)
+    pairs = pairs.select(KEY, a.alias("_a"), b.alias("_b"))
+    return pairs.select(KEY, *[F.col(f"_a.{c}").alias(f"{c}_a") for c in PAIR_ATTRS], *[F.col(f"_b.{c}").alias(f"{c}_b") for c in PAIR_ATTRS])
 
 
 def distinct_near_duplicates(dspans: DataFrame, **kw) -> DataFrame:

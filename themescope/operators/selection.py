@@ -147,11 +147,6 @@ def exclude_processed(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return rows.join(done, KEY, "left_anti")
 
 
-def incremental_candidates(comments: DataFrame, facts: DataFrame, ledger: DataFrame, tenant, n: int = DEFAULT_N) -> DataFrame:
-    rows = exclude_processed(filter_tenant_comments(comments, facts, tenant), ledger)
-    return latest_n(rows, n)
-
-
 def source_orphans(comments: DataFrame, facts: DataFrame) -> DataFrame:
     """Keys on only one side of the comment-to-fact join, with their row counts."""
     fk = facts.groupBy(KEY).agg(F.count(F.lit(1)).alias("_nf"))

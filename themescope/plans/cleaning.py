@@ -13,7 +13,7 @@ weight by copies; row outputs expand it at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from themescope.functions.emoji import contains_emoji
@@ -123,14 +123,19 @@ def clean_scored_spans(
     theme_models: DataFrame,
     phrases: DataFrame,
     text_col: str = TEXT,
+    observation: Observation | None = None,
     **kw,
 ) -> DataFrame:
     """The standard clean-up: one row per admitted span row, ``relevant`` 0 or 1.
 
-    Invalid spans are kept unchanged (count them with ``quarantine`` or the
-    stage metrics); the row count equals the admitted count.
+    Invalid spans are kept unchanged; the row count equals the admitted count.
+    ``observation`` receives both counts (``admitted``, ``invalid``) as the result is
+    computed.
     """
     d, _ = cleaned_distinct(spans, comments, theme_models, phrases, text_col, **kw)
+    if observation is not None:
+        invalid = F.sum(F.when(~F.col("valid"), F.col("copies")).otherwise(0))
+        d = d.observe(observation, F.sum("copies").alias("admitted"), invalid.alias("invalid"))
     return expand_relevant(d).select(*CLEAN_COLUMNS)
 
 

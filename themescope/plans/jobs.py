@@ -16,9 +16,10 @@ id), its run date to the tenant's latest posting date.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from themescope.functions import text as tx
@@ -31,6 +32,8 @@ from themescope.sources import config, files
 from themescope.sources.ledger import RunLedger
 from themescope.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 # ---------------------------------------------------------------- parameters
 
@@ -170,14 +173,15 @@ def incremental_tenant_export(
     n: int = selection.DEFAULT_N,
 ) -> DataFrame:
     """Tenant export skipping comments any earlier run scored; the exported
-    keys are recorded in the run ledger after the export is written."""
+    keys are recorded in the run ledger after the export is written.  Running the
+    same run again selects the same comments and replaces its entries."""
     w = Warehouse(spark, folder)
     t = _tenant(w, tenant)
     run_id, run_date = _run_params(run_id, run_date)
     root = out_root or work_dir(spark, "runs")
     ledger = RunLedger(spark, ledger_dir or f"{root}/ledger", base=w.run_ledger)
     rows = selection.latest_n(selection.exclude_processed(
-        selection.filter_tenant_comments(w.comments, w.facts, t), ledger.entries()), n)
+        selection.filter_tenant_comments(w.comments, w.facts, t), ledger.entries().where(F.col("run_id") != run_id)), n)
     path = files.export_raw_run(rows, root, run_date.isoformat(), run_id)
     written = spark.read.schema(EXPORT_SCHEMA).parquet(path)
     ledger.record(run_id, written)
@@ -317,9 +321,11 @@ def clean_scored_spans(spark: SparkSession, folder: str, out_path: str | None =
     """The standard clean-up of raw span output (admission, emoji flag,
     validation, repair, same-theme suppression), written as Parquet."""
     w = Warehouse(spark, folder)
-    out = cleaning.clean_scored_spans(_spans(w), w.comments, w.theme_models, _phrases(w))
+    invalid = Observation("invalid spans")
+    out = cleaning.clean_scored_spans(_spans(w), w.comments, w.theme_models, _phrases(w), observation=invalid)
     path = out_path or work_dir(spark, "clean_scored_spans") + "/spans.parquet"
     files.write_table(out, path)
+    log.info("%(invalid)s of %(admitted)s admitted spans do not match their comment and were kept as they are", invalid.get)
     return spark.read.parquet(path)
 
 
@@ -536,49 +542,58 @@ def read_input_prefix(spark: SparkSession, input_folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- streams
+#
+# Each stream keeps its output and progress under ``state_dir``. Given the same folder
+# again it goes on where it stopped; without one it starts afresh in a folder of its own.
 
 
-def stream_span_cleanup(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_span_cleanup(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, state_dir: str | None = None
+) -> DataFrame:
     """Clean raw spans as they arrive (the span table read as a stream)."""
     from themescope.streaming.sources import parquet_stream
     from themescope.streaming.spans import run_span_cleanup
 
     w = Warehouse(spark, folder)
     stream = parquet_stream(spark, folder, w.span_hits.schema, "span_hits.parquet", max_files_per_trigger)
-    base = work_dir(spark, "stream-span-cleanup")
+    base = state_dir or work_dir(spark, "stream-span-cleanup")
     return run_span_cleanup(stream, w.comments, w.theme_models, _phrases(w), f"{base}/out", f"{base}/checkpoint")
 
 
-def stream_admitted_span_counts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_admitted_span_counts(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, state_dir: str | None = None
+) -> DataFrame:
     """Running per-theme emitted and admitted counts over the span stream."""
     from themescope.streaming.sources import parquet_stream
     from themescope.streaming.spans import run_admitted_counts
 
     w = Warehouse(spark, folder)
     stream = parquet_stream(spark, folder, w.span_hits.schema, "span_hits.parquet", max_files_per_trigger)
-    base = work_dir(spark, "stream-admitted-counts")
+    base = state_dir or work_dir(spark, "stream-admitted-counts")
     return run_admitted_counts(stream, w.theme_models, _phrases(w), f"{base}/out", f"{base}/checkpoint")
 
 
-def stream_latest_comments(spark: SparkSession, folder: str, n: int = selection.DEFAULT_N) -> DataFrame:
+def stream_latest_comments(
+    spark: SparkSession, folder: str, n: int = selection.DEFAULT_N, state_dir: str | None = None
+) -> DataFrame:
     """Every tenant's newest-n selection, maintained over the fact stream."""
     from themescope.streaming.latest import run_latest_comments
     from themescope.streaming.sources import parquet_stream
 
     w = Warehouse(spark, folder)
     stream = parquet_stream(spark, folder, w.facts.schema, "comment_facts.parquet")
-    base = work_dir(spark, "stream-latest")
+    base = state_dir or work_dir(spark, "stream-latest")
     return run_latest_comments(stream, w.comments, f"{base}/out", f"{base}/checkpoint", n)
 
 
-def stream_comment_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def stream_comment_scoring(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Score arriving comment files once each, with the whole clean-up."""
     from themescope.streaming.scoring import run_comment_scoring
     from themescope.streaming.sources import parquet_stream
 
     w = Warehouse(spark, folder)
     stream = parquet_stream(spark, folder, w.comments.schema, "cleaned_comments.parquet")
-    base = work_dir(spark, "stream-scoring")
+    base = state_dir or work_dir(spark, "stream-scoring")
     return run_comment_scoring(
         stream,
         w.theme_models,

@@ -7,6 +7,9 @@ import string
 from pyspark.sql import types as T
 
 KEY = "comment_unique_key"
+
+# Where the original comment key is kept while spans are grouped by another one.
+INPUT_KEY = "_input_key"
 TEXT = "cleaned_comment"
 
 # The 29 code points for which Python's str.isspace() is true: these decide

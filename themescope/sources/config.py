@@ -7,14 +7,13 @@ exclusion list holds lower-cased phrases that disqualify a span outright.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from themescope.functions.text import phrase_key
 from themescope.schema import DEFAULT_THRESHOLD
+from themescope.sources.files import file_exists
 
 PHRASE_SCHEMA = T.StructType([T.StructField("phrase", T.StringType())])
 
@@ -75,6 +74,6 @@ def exclusions_from_lines(lines: DataFrame, column: str = "raw_line") -> DataFra
 
 def load_exclusions_file(spark: SparkSession, path: str | None) -> DataFrame:
     """Read an exclusion list from a UTF-8 text file; no path or no file gives none."""
-    if not path or (not path.startswith(("s3:", "s3a:", "hdfs:", "gs:", "abfs")) and not os.path.exists(path)):
+    if not path or not file_exists(spark, path):
         return spark.createDataFrame([], PHRASE_SCHEMA)
     return exclusions_from_lines(spark.read.text(path), "value")
