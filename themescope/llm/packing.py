@@ -67,7 +67,7 @@ def pack(sizes: np.ndarray, lengths: Sequence[int] = LENGTHS, overhead: int = OV
     return bins, offsets, lengths[np.searchsorted(lengths, np.array(used, np.int64))]
 
 
-def _pack_groups(lengths: Sequence[int], overhead: int):
+def _pack_groups(lengths: Sequence[int], overhead: int, group_pieces: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 40
         waiting: list[pa.RecordBatch] = []
@@ -88,7 +88,7 @@ def _pack_groups(lengths: Sequence[int], overhead: int):
         for batch in batches:
             if batch.num_rows:
                 waiting.append(batch)
-            if sum(b.num_rows for b in waiting) >= GROUP_PIECES:
+            if sum(b.num_rows for b in waiting) >= group_pieces:
                 yield flush()
         if waiting:
             yield flush()
@@ -120,6 +120,6 @@ def pack_documents(
     return (
         pieces.repartition(F.xxhash64("doc", "start"))
         .sortWithinPartitions(F.xxhash64("doc", "start"), "doc", "start", "size")
-        .mapInArrow(_pack_groups(tuple(lengths), overhead), schema)
+        .mapInArrow(_pack_groups(tuple(lengths), overhead, GROUP_PIECES), schema)
         .withColumnRenamed("doc", id_column)
     )

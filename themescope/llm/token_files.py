@@ -80,7 +80,7 @@ def _row(shard: int, first: int, docs: list[int], ids: list[np.ndarray]) -> pa.R
     return pa.RecordBatch.from_arrays(columns, ["shard", "first", "docs", "sizes", "words", "blocks", "escapes"])
 
 
-def _encode(definition, end_id: int):
+def _encode(definition, end_id: int, row_ids: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, shard = _worker_tokenizer(definition), TaskContext.get().partitionId()
         docs: list[int] = []
@@ -93,7 +93,7 @@ def _encode(definition, end_id: int):
                 for x in tokenizer.encode([t or "" for t in part.column(1).to_pylist()]):
                     ids.append(np.append(x, np.uint32(end_id)))
                     waiting += len(x) + 1
-                if waiting >= ROW_IDS:
+                if waiting >= row_ids:
                     yield _row(shard, first, docs, ids)
                     first, waiting, docs, ids = first + waiting, 0, [], []
         if docs:
@@ -119,7 +119,7 @@ def write_token_file(
     (
         rows.repartitionByRange("doc")
         .sortWithinPartitions("doc")
-        .mapInArrow(_encode(definition, end_id), SCHEMA)
+        .mapInArrow(_encode(definition, end_id, ROW_IDS), SCHEMA)
         .write.option("compression", "zstd")
         .parquet(path)
     )
