@@ -39,7 +39,7 @@ def pack(values: np.ndarray) -> Packed:
     sizes = np.minimum(BLOCK, len(values) - BLOCK * np.arange(n_blocks))
     inside = np.arange(stride) < sizes[:, None]
     padded[inside] = values
-    flat, inside = padded.ravel(), inside.ravel()
+    flat = padded.ravel()
     bits = np.frexp(flat.astype(np.float64))[1].astype(np.uint8)
 
     # widest[i]: bits of the widest of the next n values, for growing n.
@@ -54,16 +54,15 @@ def pack(values: np.ndarray) -> Packed:
             widest, have = longer, have + step
         selector[widest <= WIDTHS[s]] = s
 
-    # Words start where hops of a word's length lead from a block's first value.
-    hop = np.minimum(np.arange(len(flat)) + COUNTS[selector], len(flat) - 1) if len(flat) else np.zeros(0, np.int64)
-    hop = np.where(inside, hop, np.arange(len(flat)))
-    starts = np.arange(n_blocks) * stride
-    while True:
-        more = np.union1d(starts, hop[starts])
-        if len(more) == len(starts):
-            break
-        starts, hop = more, hop[hop]
-    starts = starts[inside[starts]] if len(starts) else starts
+    # All blocks in step: each word starts where the one before it ends.
+    at = np.arange(n_blocks) * stride
+    ends, taken = at + sizes, [at]
+    while len(at):
+        at = at + COUNTS[selector[at]]
+        inside = at < ends
+        at, ends = at[inside], ends[inside]
+        taken.append(at)
+    starts = np.sort(np.concatenate(taken))
     chosen = selector[starts]
     words = chosen.astype(np.uint64) << np.uint64(60)
     for s in range(2, 16):

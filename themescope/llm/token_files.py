@@ -8,6 +8,7 @@ as one stream, and any row decodes on its own.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from themescope.llm import simple8b
+from themescope.llm.words import Slice, find_words, gather_ranges, hash_ranges, text_slices
 from themescope.session import ship_package
 
 # Token ids per row, at least; a longer document still lies in one row.
@@ -36,6 +38,7 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(definition)
@@ -43,18 +46,27 @@ class WordTokenizer:
         self.library.no_padding()
         self.known: dict[bytes, np.ndarray] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
-        words = [t.encode().split() for t in texts]  # splits at ASCII white space only
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        new = list({w for ws in words for w in ws if w not in self.known})
-        for k in range(0, len(new), 10_000):
-            part = new[k : k + 10_000]
+    def _learn(self, words: list[bytes]) -> None:
+        for k in range(0, len(words), 10_000):
+            part = words[k : k + 10_000]
             encoded = self.library.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
             self.known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(part, encoded, strict=True))
-        find = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(find, ws)), np.uint32) for ws in words]
+
+    def encode(self, s: Slice) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of a slice's texts end to end, and how many each text has."""
+        words = find_words(s)
+        _, first, which = np.unique(hash_ranges(s.data, words.starts, words.ends), return_index=True, return_inverse=True)
+        raw = s.data.tobytes()
+        distinct = [raw[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {}
+        self._learn([w for w in distinct if w not in self.known])
+        encoded = [self.known[w] for w in distinct]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        starts = np.cumsum(sizes) - sizes
+        ids = np.frombuffer(b"".join(encoded), np.uint32)[gather_ranges(starts[which], sizes[which])]
+        total = np.concatenate([[0], np.cumsum(sizes[which])])[words.first_word]
+        return ids, np.diff(total)
 
 
 _TOKENIZERS: dict[int, WordTokenizer] = {}
@@ -87,12 +99,12 @@ def _encode(definition, end_id: int, row_ids: int):
         ids: list[np.ndarray] = []
         first = waiting = 0
         for batch in batches:
-            for k in range(0, batch.num_rows, 64):
-                part = batch.slice(k, 64)
-                docs += part.column(0).to_pylist()
-                for x in tokenizer.encode([t or "" for t in part.column(1).to_pylist()]):
+            for s in text_slices(batch.column(1)):
+                docs += batch.column(0).slice(s.first, len(s)).to_pylist()
+                encoded, sizes = tokenizer.encode(s)
+                for x in np.split(encoded, np.cumsum(sizes)[:-1]):
                     ids.append(np.append(x, np.uint32(end_id)))
-                    waiting += len(x) + 1
+                waiting += len(encoded) + len(s)
                 if waiting >= row_ids:
                     yield _row(shard, first, docs, ids)
                     first, waiting, docs, ids = first + waiting, 0, [], []
