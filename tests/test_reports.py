@@ -80,7 +80,8 @@ def test_file_scoring_writes_one_shard_per_input_and_never_raises_relevance(spar
 
 def test_tenant_run_summary_counts_what_was_written(spark, tmp_path, data_dir):
     small = os.path.join(data_dir, "sf0.001")
-    summary = jobs.tenant_scoring_run(spark, small, run_id="run-1", out_root=str(tmp_path)).collect()
+    tenant = jobs.busiest_tenant(spark.read.parquet(f"{small}/comment_facts.parquet"))
+    summary = jobs.tenant_scoring_run(spark, small, tenant, run_id="run-1", out_root=str(tmp_path)).collect()
     assert summary and all(r.run_id == "run-1" for r in summary)
     written = spark.read.parquet(summary[0].scored_prefix)
     assert sum(r.n_rows for r in summary) == written.count()

@@ -57,9 +57,11 @@ def test_inputs_without_spans_or_files_succeed(spark, setup, tmp_path):
 
 
 def test_rerun_of_an_incremental_export_repeats_it(spark, sf_small, tmp_path):
+    tenant = jobs.busiest_tenant(spark.read.parquet(f"{sf_small}/comment_facts.parquet"))
+
     def export(run):
         rows = jobs.incremental_tenant_export(
-            spark, sf_small, ledger_dir=f"{tmp_path}/ledger", run_id=run, run_date=dt.date(2026, 1, 1), out_root=str(tmp_path), n=3
+            spark, sf_small, tenant, ledger_dir=f"{tmp_path}/ledger", run_id=run, run_date=dt.date(2026, 1, 1), out_root=str(tmp_path), n=3
         )
         return sorted(r.comment_unique_key for r in rows.collect())
 

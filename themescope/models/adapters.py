@@ -2,8 +2,8 @@
 
 The trained span categorisers and the recommend text classifier are spaCy
 pipelines shipped as archives; the encoder is a sentence-transformers model.
-Ship archives with ``SparkContext.addArchive`` and pass the unpacked folder
-names here.  A missing library raises when the model is first loaded, which
+Ship archives with ``SparkContext.addArchive`` and name the unpacked model folders,
+for span models in the registry's ``model_uri``.  A missing library raises when the model is first loaded, which
 fails the job instead of silently skipping a stage.
 """
 
@@ -13,7 +13,6 @@ import os
 from dataclasses import dataclass
 
 
-
 def _spacy():
     try:
         import spacy
@@ -22,38 +21,26 @@ def _spacy():
     return spacy
 
 
-def resolve_local(path: str) -> str:
-    """An archive unpacked by ``addArchive`` lives under the task's working
-    folder; a plain folder path is used as it is."""
-    try:
-        from pyspark import SparkFiles
-
-        candidate = os.path.join(SparkFiles.getRootDirectory(), path)
-        if os.path.exists(candidate):
-            path = candidate
-    except Exception:
-        pass
-    for name in ("model-last", "model-best"):
-        if os.path.isdir(os.path.join(path, name)):
-            return os.path.join(path, name)
-    for root, _dirs, files in os.walk(path):
-        if "config.cfg" in files:
-            return root
-    return path
+def model_folder(name: str) -> str:
+    """A model's folder on the worker: an absolute path, or one inside a shipped archive."""
+    from pyspark import SparkFiles
+
+    return SparkFiles.get(name)
 
 
 @dataclass(frozen=True)
 class SpacySpanModels:
-    """Model factory: theme -> spaCy span model at ``archive_root/<theme>``."""
+    """Model factory: the spaCy span model in the folder that ``model_uri`` names."""
 
-    archive_root: str
     batch_size: int = 32
 
     def key(self, theme: str, model_uri: str | None) -> tuple:
-        return ("spacy-span", self.archive_root, theme)
+        return ("spacy-span", model_uri)
 
     def load(self, theme: str, model_uri: str | None):
-        nlp = _spacy().load(resolve_local(os.path.join(self.archive_root, theme)))
+        if not model_uri:
+            raise ValueError(f"the registry names no model for theme {theme!r}")
+        nlp = _spacy().load(model_folder(model_uri))
         return _LoadedSpacySpans(nlp, self.batch_size)
 
 
@@ -83,7 +70,7 @@ class SpacyTextClassifier:
         return ("spacy-textcat", self.path)
 
     def load(self):
-        nlp = _spacy().load(resolve_local(self.path))
+        nlp = _spacy().load(model_folder(self.path))
         if "textcat" not in nlp.pipe_names and "textcat_multilabel" not in nlp.pipe_names:
             raise RuntimeError(f"model at {self.path} has no text categoriser")
         return _LoadedTextcat(nlp)
@@ -112,7 +99,7 @@ class SentenceEncoder:
             from sentence_transformers import SentenceTransformer
         except ImportError as exc:
             raise RuntimeError("sentence-transformers is required for the trained encoder") from exc
-        model = SentenceTransformer(resolve_local(self.name) if os.path.sep in self.name else self.name)
+        model = SentenceTransformer(model_folder(self.name) if os.path.sep in self.name else self.name)
         return _LoadedEncoder(model)
 
 

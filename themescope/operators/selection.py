@@ -65,7 +65,20 @@ def latest_n(rows: DataFrame, n: int | None = DEFAULT_N) -> DataFrame:
 
 
 def latest_comments(comments: DataFrame, facts: DataFrame, tenant, n: int | None = DEFAULT_N) -> DataFrame:
-    return latest_n(filter_tenant_comments(comments, facts, tenant), n)
+    """A tenant's ``n`` newest rows (``None`` keeps all).
+
+    The oldest row to keep is found on keys and dates alone. Only facts up to it are
+    joined with the texts, so the final sort holds ``n`` texts and those that tie with
+    the last.
+    """
+    if n is None:
+        return filter_tenant_comments(comments, facts, tenant)
+    day = F.to_date("posted_date")
+    age = F.struct(day.isNotNull(), F.coalesce(-F.unix_date(day), F.lit(0)), F.col(KEY))
+    own = facts.where(F.col("up_id") == F.lit(require_tenant(tenant)))
+    keys = comments.where(F.col(TEXT).isNotNull()).select(KEY)
+    newest = latest_n(join_comments_facts(keys, own).select(KEY, day.alias("posted_date")), n)
+    return latest_n(filter_tenant_comments(comments, own.where(age <= newest.agg(F.max(age)).scalar()), tenant), n)
 
 
 def _top_n_per_group(rows: DataFrame, group: str, n: int, salt: int = TOPN_SALT) -> DataFrame:

@@ -47,6 +47,7 @@ def analyse_distinct(
     theme_models: DataFrame,
     text_col: str = TEXT,
     materialize: bool = True,
+    keep_pairs: bool = False,
     **pair_kw,
 ) -> tuple[DataFrame, DataFrame]:
     """Emoji flag, validation, repair and the suppression analysis of distinct
@@ -57,6 +58,7 @@ def analyse_distinct(
     ``lost_same``, ``lost_cross``, ``self_dup``; and the near-duplicate pairs
     of distinct spans.  Columns other than the span columns (for example
     input columns carried along) take part in the emission-order tiebreak.
+    ``keep_pairs`` writes the pairs once, for callers that read them again.
     """
     carried = [c for c in d.columns if c not in SPAN_COLUMNS + ["copies"]]
     d = d.withColumns(
@@ -74,6 +76,8 @@ def analyse_distinct(
     if materialize:
         d = cut_lineage(d, "distinct-spans")
     near = distinct_near_duplicates(d, **pair_kw)
+    if keep_pairs:
+        near = cut_lineage(near, "near-duplicates")
     return suppression_flags(d, near), near
 
 

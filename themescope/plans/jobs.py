@@ -8,9 +8,9 @@ The folder holds one Parquet table per name (``cleaned_comments``,
 shared checkpoint folder unless given an output location, and return what
 they wrote, read back.
 
-Parameters a job needs but the caller leaves out are derived from the data:
-the tenant defaults to the one with the most fact rows (ties to the smaller
-id), its run date to the tenant's latest posting date.
+Jobs that export or score need a tenant. Those that only read default to the one
+with the most fact rows (ties to the smaller id); an on-date export without a date
+takes the tenant's latest posting date.
 """
 
 from __future__ import annotations
@@ -125,7 +125,7 @@ def _run_params(run_id, run_date):
 def export_tenant_comments(
     spark: SparkSession,
     folder: str,
-    tenant=None,
+    tenant: int,
     run_id: str | None = None,
     run_date: dt.date | None = None,
     out_root: str | None = None,
@@ -133,7 +133,7 @@ def export_tenant_comments(
 ) -> DataFrame:
     """Select a tenant's newest comments and write them as the run's raw export."""
     w = Warehouse(spark, folder)
-    t = _tenant(w, tenant)
+    t = selection.require_tenant(tenant)
     run_id, run_date = _run_params(run_id, run_date)
     root = out_root or work_dir(spark, "runs")
     rows = selection.latest_comments(w.comments, w.facts, t, n)
@@ -144,7 +144,7 @@ def export_tenant_comments(
 def export_tenant_comments_on_date(
     spark: SparkSession,
     folder: str,
-    tenant=None,
+    tenant: int,
     run_date: dt.date | None = None,
     run_id: str | None = None,
     out_root: str | None = None,
@@ -152,7 +152,7 @@ def export_tenant_comments_on_date(
 ) -> DataFrame:
     """The tenant export restricted to comments posted on the run date."""
     w = Warehouse(spark, folder)
-    t = _tenant(w, tenant)
+    t = selection.require_tenant(tenant)
     if run_date is None:
         run_date = latest_posting_date(w.facts, t)
     run_id, run_date = _run_params(run_id, run_date)
@@ -165,7 +165,7 @@ def export_tenant_comments_on_date(
 def incremental_tenant_export(
     spark: SparkSession,
     folder: str,
-    tenant=None,
+    tenant: int,
     ledger_dir: str | None = None,
     run_id: str | None = None,
     run_date: dt.date | None = None,
@@ -176,18 +176,33 @@ def incremental_tenant_export(
     keys are recorded in the run ledger after the export is written.  Running the
     same run again selects the same comments and replaces its entries."""
     w = Warehouse(spark, folder)
-    t = _tenant(w, tenant)
+    t = selection.require_tenant(tenant)
     run_id, run_date = _run_params(run_id, run_date)
     root = out_root or work_dir(spark, "runs")
     ledger = RunLedger(spark, ledger_dir or f"{root}/ledger", base=w.run_ledger)
-    rows = selection.latest_n(selection.exclude_processed(
-        selection.filter_tenant_comments(w.comments, w.facts, t), ledger.entries().where(F.col("run_id") != run_id)), n)
+    others = ledger.entries().where(F.col("run_id") != run_id)
+    rows = selection.latest_comments(w.comments, selection.exclude_processed(w.facts, others), t, n)
     path = files.export_raw_run(rows, root, run_date.isoformat(), run_id)
     written = spark.read.schema(EXPORT_SCHEMA).parquet(path)
     ledger.record(run_id, written)
     return written
 
 
+def export_busiest_tenant(spark: SparkSession, folder: str) -> DataFrame:
+    """The export of the tenant with the most fact rows."""
+    return export_tenant_comments(spark, folder, busiest_tenant(Warehouse(spark, folder).facts))
+
+
+def export_busiest_tenant_on_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The same tenant's comments of its latest posting date."""
+    return export_tenant_comments_on_date(spark, folder, busiest_tenant(Warehouse(spark, folder).facts))
+
+
+def export_busiest_tenant_increment(spark: SparkSession, folder: str) -> DataFrame:
+    """The same tenant's comments that no earlier run has scored."""
+    return incremental_tenant_export(spark, folder, busiest_tenant(Warehouse(spark, folder).facts))
+
+
 # ---------------------------------------------------------------- configuration
 
 
@@ -506,7 +521,7 @@ def score_comment_files(
 def tenant_scoring_run(
     spark: SparkSession,
     folder: str,
-    tenant=None,
+    tenant: int,
     run_id: str | None = None,
     run_date: dt.date | None = None,
     out_root: str | None = None,
@@ -524,7 +539,7 @@ def tenant_scoring_run(
         w.theme_models,
         _phrases(w),
         StandInSpanModels(),
-        _tenant(w, tenant),
+        selection.require_tenant(tenant),
         out_root or work_dir(spark, "runs"),
         run_id,
         run_date,
@@ -534,6 +549,11 @@ def tenant_scoring_run(
     )
 
 
+def busiest_tenant_scoring_run(spark: SparkSession, folder: str) -> DataFrame:
+    """A whole run for the tenant with the most fact rows."""
+    return tenant_scoring_run(spark, folder, busiest_tenant(Warehouse(spark, folder).facts))
+
+
 def read_input_prefix(spark: SparkSession, input_folder: str) -> DataFrame:
     """Every Parquet and CSV comment file directly under ``input_folder``."""
     from themescope.schema import COMMENT_SCHEMA

@@ -75,7 +75,7 @@ SELECT up_id, comment_unique_key, posted_date, cleaned_comment FROM (
 ) WHERE rn <= 10000
 """
 
-EXPORT_TENANT_COMMENTS_ON_DATE_SQL = (
+EXPORT_BUSIEST_TENANT_ON_DATE_SQL = (
     "WITH"
     + TENANT_ROWS_CTE
     + """,
@@ -86,7 +86,7 @@ SELECT comment_unique_key, posted_date, cleaned_comment FROM (
 ) WHERE rn <= 10000"""
 )
 
-INCREMENTAL_TENANT_EXPORT_SQL = (
+EXPORT_BUSIEST_TENANT_INCREMENT_SQL = (
     "WITH"
     + TENANT_ROWS_CTE
     + """
@@ -471,7 +471,7 @@ FROM votes v LEFT JOIN knn_classes k ON v.class_id = k.class_id WHERE v.r = 1
 """
 
 # The raw export holds exactly the tenant's newest comments.
-EXPORT_TENANT_COMMENTS_SQL = LATEST_COMMENTS_SQL
+EXPORT_BUSIEST_TENANT_SQL = LATEST_COMMENTS_SQL
 
 GROUP_SPANS_BY_COMMENT_SQL = (
     "WITH" + RAW_SPANS_CTE + "," + _ordered("raw")
