@@ -132,3 +132,19 @@ def test_blocks_keep_similar_sets_in_one_family(monkeypatch, small, large, batch
         for j, y in enumerate(sets[:i]):
             if 180 * len(np.intersect1d(x, y)) >= 80 * (len(x) + len(y)):
                 assert root[int(sig[i])] == root[int(sig[j])]
+
+
+def one_block(sets, batch):
+    """Rows of one block whose sets have no n-gram group in common, in batches."""
+    for k in range(0, sets, batch):
+        own = range(k, min(k + batch, sets))
+        points = [bytes(np.eye(jaccard_join.GROUPS, dtype=np.uint8)[i % jaccard_join.GROUPS]) for i in own]
+        columns = [pa.array([5] * len(own)), pa.array(own), pa.array([1] * len(own)), pa.array([1] * len(own)), pa.array(points)]
+        yield pa.RecordBatch.from_arrays(columns, ["block", "sig", "n", "step", "point"])
+
+
+def test_large_block_over_many_batches_is_one_family(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "LARGE_BLOCK", 5)
+    links = [x for b in jaccard_join._split_blocks(80)(one_block(60, 3)) for x in zip(*b.to_pydict().values(), strict=True)]
+    assert {a for a, _ in links} == set(range(60))
+    assert {b for _, b in links} == {0}

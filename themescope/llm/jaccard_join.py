@@ -320,6 +320,8 @@ def _split_blocks(percent: int):
                 sig = rows.column(1).to_numpy()[:own]
                 yield links(sig, np.full(own, large[1]))
                 rows, block = rows.slice(own), block[own:]
+                if not len(block):
+                    continue
             last = int(np.searchsorted(block, block[-1])) if len(block) else 0
             if last:
                 yield split(rows.slice(0, last))
