@@ -148,3 +148,10 @@ def test_large_block_over_many_batches_is_one_family(monkeypatch):
     links = [x for b in jaccard_join._split_blocks(80)(one_block(60, 3)) for x in zip(*b.to_pydict().values(), strict=True)]
     assert {a for a, _ in links} == set(range(60))
     assert {b for _, b in links} == {0}
+
+
+def test_blocks_are_split_while_rows_arrive(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "LARGE_BLOCK", 5)
+    read = []
+    next(jaccard_join._split_blocks(80)(read.append(b) or b for b in one_block(60, 3)))
+    assert len(read) == 2

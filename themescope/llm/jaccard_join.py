@@ -311,7 +311,7 @@ def _split_blocks(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: pa.Table | None = None
         large = None  # the block that counts as one family, and its first set
-        for batch in itertools.chain(*(([b.slice(k, LARGE_BLOCK) for k in range(0, b.num_rows, LARGE_BLOCK)]) for b in batches)):
+        for batch in itertools.chain.from_iterable([b.slice(k, LARGE_BLOCK) for k in range(0, b.num_rows, LARGE_BLOCK)] for b in batches):
             rows = pa.Table.from_batches([batch])
             rows = rows if waiting is None else pa.concat_tables([waiting, rows])
             block = rows.column(0).to_numpy()
