@@ -67,5 +67,16 @@ def test_odd_documents_leave_the_band(spark):
     assert kept == set(range(60))
 
 
+def test_copies_of_one_text_do_not_narrow_the_band(spark):
+    """Invented prose of varied vocabulary, most rows of which are copies of one text."""
+    rng = random.Random(9)
+    words = [a + b for a in "river stone table window garden morning".split() for b in ("", "s", "ing", "ly", "ed", "er", "y", "est")]
+    prose = [" ".join(rng.choices(rng.sample(words, 12), k=60)) for _ in range(40)]
+    docs = spark.createDataFrame([(i, t, "en", "") for i, t in enumerate(prose + prose[:1] * 100)], SCHEMA)
+    rows = quality_verdicts(docs).collect()
+    assert [r.doc_id for r in rows if not r.kept and not r.base_failed] == []
+    assert sum(r.kept for r in rows) > 120
+
+
 def test_no_documents(spark):
     assert quality_verdicts(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -206,26 +206,27 @@ def quality_verdicts(
     the base rules. A document that passes these is kept when the log of its
     perplexity per byte lies from ``lower`` spreads below its language's median to
     ``upper`` above; the spread is the median distance from the median, at least
-    ``least_spread``. Both are taken over the language's documents that pass the
-    base rules. Documents without a language form a group of their own.
+    ``least_spread``. Both are taken over the language's different texts that pass
+    the base rules. Documents without a language form a group of their own.
     """
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(
         F.col(text_column).alias("text"), F.col(id_column).cast("long").alias("doc"), F.col(language_column).cast("string").alias("language")
-    )
+    ).withColumn("content", F.xxhash64("text"))
     counted = texts.select("text").mapInArrow(_count_ngrams, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
     rows = counted.toPandas()  # at most 32 ** 4 rows, whatever the corpus
     if rows.empty:
         rows.loc[0] = [0, 1]
     model = spark.sparkContext.broadcast(kneser_ney(rows["ngram"].to_numpy(), rows["n"].to_numpy()))
     schema = (
-        "doc long, language string, n_words long, word_chars long, n_symbols long, n_dup_lines long,"
+        "doc long, language string, content long, n_words long, word_chars long, n_symbols long, n_dup_lines long,"
         " n_repeat_words long, log_perplexity double"
     )
     scored = cut_lineage(texts.mapInArrow(_score(model), schema).withColumn("base_failed", base_failed()), "quality")
 
-    passing = scored.where("not base_failed")
+    # Copies count once: a text repeated often would else set the band by itself.
+    passing = scored.where("not base_failed").groupBy("language", "content").agg(F.min("log_perplexity").alias("log_perplexity"))
     middle = passing.groupBy("language").agg(F.percentile_approx("log_perplexity", 0.5, 10000).alias("middle"))
     same = F.col("language").eqNullSafe(F.col("band_language"))
     middle = bounded_broadcast(middle.withColumnRenamed("language", "band_language"))
