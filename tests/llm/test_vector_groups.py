@@ -1,7 +1,9 @@
 """Vector groups against a comparison of all pairs."""
 
 import numpy as np
+import pytest
 
+from themescope.llm import vector_groups
 from themescope.llm.vector_groups import similar_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, kept string, code long"
@@ -40,5 +42,19 @@ def test_links_equal_those_of_all_pairs(spark):
     assert got == {i * 2 + 1: (len(links[i]), root[i] * 2 + 1, root[i] == i) for i in range(n)}
 
 
+@pytest.mark.parametrize("tile", [4096, 70])
+def test_all_links_of_a_group_larger_than_the_window_count(spark, monkeypatch, tile):
+    monkeypatch.setattr(vector_groups, "TILE", tile)
+    rng = np.random.default_rng(5)
+    x = (rng.standard_normal(16) + rng.normal(0, 0.1, (400, 16))).astype(np.float32)
+    x = np.concatenate([x, x[:30]])
+    unit = x.astype(np.float64) / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.98).sum(1) - 1
+    assert want.max() > 100
+    vectors = spark.createDataFrame([(i, v.tolist(), 1, "x", 0) for i, v in enumerate(x)], SCHEMA).repartition(4)
+    got = {r.vec_id: r.n_links for r in similar_vectors(vectors, passes=4, window=8).collect()}
+    assert got == dict(enumerate(want.tolist()))
+
+
 def test_no_vectors(spark):
     assert similar_vectors(spark.createDataFrame([], SCHEMA)).count() == 0

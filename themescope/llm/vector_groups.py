@@ -3,7 +3,9 @@
 Each pass gives every vector a string of random hash bits, the signs of its
 projections, and sorts the vectors of a label by it. Similar vectors agree on the
 leading bits and land close together, so each is compared only with the vectors
-just before it. What one pass misses another finds; the links of all are joined.
+just before it. What one pass misses another finds; the links of all are joined
+into groups. Links are then counted inside each group, over all of its pairs: large
+groups are cut into tiles compared pairwise, which return counts and no pairs.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ PASSES = 20
 WINDOW = 96
 SEED = 17
 
+# Vectors of a group in one tile; a task holds two tiles.
+TILE = 4096
+
 
 def _sort_codes(passes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,21 +53,28 @@ def _sort_codes(passes: int):
     return run
 
 
+def _unit_vectors(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors scaled to length 1 and filled up with zeros, and their own sizes."""
+    sizes = np.diff(vectors.offsets.to_numpy())
+    x = np.zeros((len(sizes), int(sizes.max())))
+    x[np.arange(x.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
+    x /= np.abs(x).max(1, keepdims=True)
+    x /= np.sqrt((x * x).sum(1, keepdims=True))
+    return x, sizes
+
+
 def _compare_neighbours(window: int, threshold: float):
-    """From sorted rows (pass, code, vec, label, vector): the pairs similar enough."""
+    """From sorted rows (pass, code, vec, label, vector): pairs that join all similar ones.
+
+    A pair is left out where the nearest similar vector before ``a`` links with ``b``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before: tuple | None = None
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                vectors = part.column(4)
-                sizes = np.diff(vectors.offsets.to_numpy())
-                flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-                x = np.zeros((len(sizes), int(sizes.max())))
-                x[np.arange(x.shape[1]) < sizes[:, None]] = flat
-                x /= np.abs(x).max(1, keepdims=True)
-                x /= np.sqrt((x * x).sum(1, keepdims=True))
+                x, sizes = _unit_vectors(part.column(4))
                 group = np.stack([part.column(0).to_numpy(), part.column(3).to_numpy(), sizes], 1).astype(np.int64)
                 ids = part.column(2).to_numpy()
                 if before is None:
@@ -71,18 +83,59 @@ def _compare_neighbours(window: int, threshold: float):
                 x, old = (np.pad(v, ((0, 0), (0, wide - v.shape[1]))) for v in (x, before[0]))
                 every_x = np.concatenate([old, x])
                 every_group, every_id = np.concatenate([before[1], group]), np.concatenate([before[2], ids])
-                similar = x @ every_x.T >= threshold
-                place = np.arange(len(x))[:, None] + len(old)
-                other = np.arange(len(every_x))[None, :]
-                a, b = np.nonzero(similar & (other < place) & (other >= place - window))
-                same = (group[a] == every_group[b]).all(1)
-                pairs = np.sort(np.stack([ids[a[same]], every_id[b[same]]], 1), axis=1)
+                n = len(every_x)
+                linked = (every_x @ every_x.T >= threshold) & np.tri(n, k=-1, dtype=bool) & ~np.tri(n, k=-window - 1, dtype=bool)
+                a, b = np.nonzero(linked)
+                apart = (every_group[a] != every_group[b]).any(1)
+                linked[a[apart], b[apart]] = False
+                own = linked[len(old) :]
+                nearest = n - 1 - own[:, ::-1].argmax(1)
+                a, b = np.nonzero(own & ~linked[nearest])
+                pairs = np.sort(np.stack([ids[a], every_id[b]], 1), axis=1)
                 before = (every_x[-window:], every_group[-window:], every_id[-window:])
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 1]), pa.array(pairs[:, 0])], ["a", "b"])
 
     return run
 
 
+def _count_links(threshold: float):
+    """From rows (root, i, j, tile, vec, copies, vector) sorted by the first three: how
+    many vectors each one links with in its own tile, or in the other one of two."""
+
+    def count(rows: pa.Table) -> pa.RecordBatch:
+        root, i, j, tile, vec, copies = (rows.column(k).to_numpy() for k in range(6))
+        x, _ = _unit_vectors(pa.concat_arrays(rows.column(6).chunks))
+        starts = np.flatnonzero(np.append(True, (np.diff(root) != 0) | (np.diff(i) != 0) | (np.diff(j) != 0)))
+        sizes = np.diff(np.append(starts, len(root)))
+        first, end = np.repeat(starts, sizes), np.repeat(starts + sizes, sizes)
+        linked = np.zeros(len(root), np.int64)
+        for start in range(0, len(root), 512):
+            own = slice(start, min(start + 512, len(root)))
+            near = slice(first[start], end[own.stop - 1])
+            similar = (x[own] @ x[near].T >= threshold) & (first[own, None] == first[near]) & (vec[own, None] != vec[near])
+            similar &= (i == j)[own, None] | (tile[own, None] != tile[near])
+            linked[own] = similar @ copies[near]
+        return pa.RecordBatch.from_arrays([pa.array(vec), pa.array(linked)], ["a", "linked"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: pa.Table | None = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch])
+            rows = rows if waiting is None else pa.concat_tables([waiting, rows])
+            keys = np.stack([rows.column(k).to_numpy() for k in range(3)], 1)
+            other = np.flatnonzero((keys != keys[-1]).any(1))
+            last = int(other[-1]) + 1 if len(other) else 0
+            if last:
+                yield count(rows.slice(0, last))
+            waiting = rows.slice(last)
+        if waiting is not None:
+            yield count(waiting)
+
+    return run
+
+
 def similar_vectors(
     vectors: DataFrame,
     id_column: str = "vec_id",
@@ -99,8 +152,9 @@ def similar_vectors(
     whether that is its own. Vectors without a label, and vectors that are null,
     empty, zero or hold a null or non-finite component, link with nothing. Equal
     vectors count as one while searching and all link with each other. Every link is
-    verified in double precision; a pair that never comes within ``window`` places in
-    any of the ``passes`` is not found.
+    verified in double precision. Links are counted over all pairs of a group; a group
+    is split only where no pair across comes within ``window`` places in any of the
+    ``passes``.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -127,19 +181,28 @@ def similar_vectors(
     )
     links = cut_lineage(found.distinct(), "vector-links")
 
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    copies = distinct.select(F.col("first_vec").alias("b"), "copies")
-    linked = both.join(copies, "b").groupBy("a").agg(F.sum("copies").alias("linked"))
     groups = connected_components(links).withColumnRenamed("node", "a")
+    placed = distinct.withColumnRenamed("first_vec", "a").join(groups, "a", "left").withColumn("root", F.coalesce("root", "a"))
+    tiles = placed.groupBy("root").agg(F.count("*").alias("n")).where("n > 1").select("root", F.ceil(F.col("n") / TILE).cast("int").alias("tiles"))
+    key = ["root", "i", "j"]
+    linked = (
+        placed.join(tiles, "root")
+        .withColumn("tile", F.expr("cast(pmod(xxhash64(a), tiles) as int)"))
+        .withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
+        .select("root", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "tile", "a", "copies", "vector")
+        .repartition(*key)
+        .sortWithinPartitions(*key)
+        .mapInArrow(_count_links(threshold), "a long, linked long")
+        .groupBy("a")
+        .agg(F.sum("linked").alias("linked"))
+    )
     found = (
-        distinct.withColumnRenamed("first_vec", "a")
-        .join(linked, "a", "left")
-        .join(groups, "a", "left")
+        placed.join(linked, "a", "left")
         .select(
             "label",
             "vector",
             (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
-            F.coalesce("root", "a").alias("component_id"),
+            F.col("root").alias("component_id"),
         )
     )
     linked_rows = good.join(found, ["label", "vector"]).select("vec", "n_links", "component_id")
