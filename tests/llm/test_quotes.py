@@ -36,5 +36,25 @@ def test_threads(spark):
     assert got[2].text == "Thank you." and got[3].text == "Inline:\n\nWhy?" and got[6].text == ""
 
 
+def test_frequent_passages_do_not_hide_the_author(spark):
+    """Made-up messages: every quoted passage also occurs in an earlier message."""
+    texts = ["Hello all\n\nRed", "Thanks\n\nBlue", "Hello all\n\nGreen\n\nThanks", "> Hello all\n\n> Thanks\n\nFine", "> Thanks\n\nSure"]
+    rows = spark.createDataFrame([(i, t, "x", 0) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.message_id: r.parent_id for r in reply_conversations(rows).collect()}
+    assert got == {0: None, 1: None, 2: None, 3: 2, 4: 1}
+
+
+def test_deeper_quotes_tell_equal_turns_apart(spark):
+    """Two made-up conversations that differ in their first turn only."""
+    texts = []
+    for first in ("About trains", "About boats"):
+        turns = [first, "Yes", "Why?", "No idea"]
+        for k in range(4):
+            texts.append("\n\n".join([turns[k], *(">" * n + " " + turns[k - n] for n in range(1, k + 1))]))
+    rows = spark.createDataFrame([(i, t, "x", 0) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.message_id: (r.conversation_id, r.position) for r in reply_conversations(rows).collect()}
+    assert got == {i: (i // 4 * 4, i % 4) for i in range(8)}
+
+
 def test_no_messages(spark):
     assert reply_conversations(spark.createDataFrame([], SCHEMA)).count() == 0
