@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from themescope.llm.bpe import decode_ids, encode_texts, id_digests
 from themescope.llm.classifier import quality_scores
 from themescope.llm.jaccard_join import ngram_components
+from themescope.llm.lexical_search import best_documents
+from themescope.llm.middle_filling import fill_in_middle, output_digests
 from themescope.llm.packing import pack_documents
 from themescope.llm.quality_rules import quality_verdicts
+from themescope.llm.sentence_pieces import decode_pieces, encode_pieces
 from themescope.llm.token_counts import token_counts
 from themescope.llm.token_files import token_file_index, write_token_file
 from themescope.llm.vector_groups import similar_vectors
@@ -76,3 +79,19 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Size and token count of every document."""
     return token_counts(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def document_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    path = _tokenizer("piece_bpe_32k.model")
+    return id_digests(decode_pieces(encode_pieces(_table(spark, folder, "documents"), path), path))
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document cut in three with its middle moved to the end."""
+    return output_digests(fill_in_middle(_table(spark, folder, "documents")))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
