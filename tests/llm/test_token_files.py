@@ -32,9 +32,9 @@ def test_small_values_share_words():
 def test_file_equals_the_library(spark, tmp_path, monkeypatch, row_ids):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library, rng = Tokenizer.from_file(path), random.Random(5)
-    bits = ["The", "Σας", " ", "\n", "\x1c", "\xa0", " ", "é", "é", "İ", "don't", "it'S", "42", "<|endoftext|>", "x" * 40, "日本", "!?", "\x85"]
+    bits = ["The", "Σας", " ", "\n", "\x1c", "\xa0", " ", "é", "é", "İ", "don't", "it'S", "42", "<|endoftext|>", "x" * 40, "日本", "!?", "\x85", "J\u030c", "j\u030c", "<\u0338", "AΣ", "a.'s", "x1.5", "\u2026.", "|"]
     texts = [None, "", "  ", "word " * 20_000, *("".join(rng.choices(bits, k=rng.choice([1, 5, 60]))) for _ in range(150))]
-    texts += texts[:6]
+    texts += ["Some <|ENDOFTEXT|> Text", *texts[:6]]
     docs = spark.createDataFrame([(i * 7 - 30, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, start int").repartition(4)
     monkeypatch.setattr(token_files, "ROW_IDS", row_ids)
     out = str(tmp_path / f"tokens-{row_ids}")
