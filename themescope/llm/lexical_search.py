@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from themescope.llm.words import LOWER, Slice, gather_ranges, hash_ranges, text_slices
+from themescope.operators.sizing import bounded_broadcast
 from themescope.session import cut_lineage, ship_package
 
 # Terms are runs of ASCII letters and digits and of all other non-ASCII characters.
@@ -177,7 +178,7 @@ def _search(docs: DataFrame, query_terms: DataFrame, k: int) -> DataFrame:
     best = cut_lineage(scored.withColumn("place", F.row_number().over(order_classes)).where(F.col("place") <= k).drop("place", "first_doc"), "best-classes")
 
     # No query needs more than the first k members of a class.
-    chosen = best.select("vector", "m").distinct()
+    chosen = bounded_broadcast(best.select("vector", "m").distinct())  # so members are thinned out before they move
     by_id = Window.partitionBy("vector", "m").orderBy("doc")
     first = members.join(chosen, ["vector", "m"], "left_semi").withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k)
     order_docs = Window.partitionBy("item").orderBy(F.desc("score"), "doc")
