@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from themescope.operators.sizing import bounded_broadcast
-from themescope.schema import KEY
+from themescope.schema import KEY, TEXT_ORD
 
 # Columns that order distinct spans inside one comment after the emission
 # order proper; they only make the order total and deterministic.
@@ -42,8 +42,9 @@ def collapse_copies(spans: DataFrame) -> DataFrame:
     return spans.groupBy(*cols).agg(F.sum(weight).cast("long").alias("copies"))
 
 
-def order_columns(extra_tiebreak: list[str] | None = None) -> list[F.Column]:
-    cols = [F.asc_nulls_last("theme_ord"), F.asc("theme"), F.asc("span_ord")]
+def order_columns(extra_tiebreak: list[str] | None = None, several_texts: bool = False) -> list[F.Column]:
+    """Model order, then (``several_texts``) the order of the texts under one key, then span order."""
+    cols = [F.asc_nulls_last("theme_ord"), F.asc("theme"), *([F.asc(TEXT_ORD)] if several_texts else []), F.asc("span_ord")]
     cols += [F.asc_nulls_first(c) for c in TIEBREAK + list(extra_tiebreak or [])]
     return cols
 
@@ -51,7 +52,7 @@ def order_columns(extra_tiebreak: list[str] | None = None) -> list[F.Column]:
 def number_distinct(dspans: DataFrame, extra_tiebreak: list[str] | None = None) -> DataFrame:
     """Per comment: ``d_ord`` (rank of the distinct span), ``first_pos`` (emit_pos
     of its first copy) and the length of the comment's longest span."""
-    w = Window.partitionBy(KEY).orderBy(*order_columns(extra_tiebreak))
+    w = Window.partitionBy(KEY).orderBy(*order_columns(extra_tiebreak, TEXT_ORD in dspans.columns))
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     return dspans.withColumns(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from themescope.functions import text as tx
 from themescope.operators.ordering import distinct_spans, expand_copies
-from themescope.schema import KEY
+from themescope.schema import KEY, KEYLESS_PREFIX
 from themescope.session import cut_lineage
 
 # Width in code points of the cells of level 0; each level doubles it.
@@ -105,9 +105,11 @@ def near_duplicate_expr() -> F.Column:
 
 def self_duplicate(dspans_col_prefix: str = "") -> F.Column:
     """Whether the copies of a distinct span are near-duplicates of each other:
-    their ranges touch themselves (end >= start) and the text has a term."""
+    they belong to one comment, their ranges touch themselves (end >= start) and the
+    text has a term."""
     p = dspans_col_prefix
-    return (F.col(p + "theme_end_char") >= F.col(p + "theme_start_char")) & (F.col(p + "tnorm") > 0)
+    one_comment = ~F.coalesce(F.startswith(F.col(KEY), F.lit(KEYLESS_PREFIX)), F.lit(False))
+    return one_comment & (F.col(p + "theme_end_char") >= F.col(p + "theme_start_char")) & (F.col(p + "tnorm") > 0)
 
 
 def suppression_flags(dspans: DataFrame, near: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from themescope.models.standins import HashEncoder, HashRecommendClassifier, Sta
 from themescope.operators import admission, cleanup, classify, ordering, overlap, scoring, selection
 from themescope.plans import cleaning, reports
 from themescope.schema import EXPORT_SCHEMA, KEY, SPAN_COLUMNS, TEXT
-from themescope.session import work_dir
+from themescope.session import cut_lineage, work_dir
 from themescope.sources import config, files
 from themescope.sources.ledger import RunLedger
 from themescope.sources.tables import Warehouse
@@ -518,6 +518,85 @@ def score_comment_files(
     )
 
 
+SCORED_COLUMNS = [TEXT, *SPAN_COLUMNS[1:], "relevant", "recommend", "confidence"]
+
+
+def _scored(rows: DataFrame, *ids: str) -> DataFrame:
+    return rows.withColumn("score", F.col("score").cast("double")).select(*ids, *SCORED_COLUMNS)
+
+
+def score_text_file(spark: SparkSession, folder: str, input_path: str, out_path: str | None = None) -> DataFrame:
+    """Score a comment file, or a folder of them, whose records have no key, with the
+    models of the warehouse ``folder``, and write all spans with their comments to one
+    CSV file. A folder without comment files gives a file with a header only."""
+    from themescope.plans.runs import read_comment_input, score_keyless
+
+    w = Warehouse(spark, folder)
+    records, _ = read_comment_input(spark, input_path)
+    spans = score_keyless(records.select(TEXT), w.theme_models, _phrases(w), StandInSpanModels(), classifier=HashRecommendClassifier())
+    out = _scored(spans)
+    path = files.write_csv_file(out, out_path or work_dir(spark, "scored") + ".csv")
+    return files.scan_csv(spark, path, out.schema)
+
+
+def rescore_span_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the comments of the earlier span table ``scored_spans`` again, with the whole
+    clean-up; ids and texts stay, the old spans are replaced."""
+    from themescope.plans.runs import rescore_spans
+
+    w = Warehouse(spark, folder)
+    out = rescore_spans(
+        w.table("scored_spans"), w.theme_models, _phrases(w), StandInSpanModels(), cross=_cross_theme(w), classifier=HashRecommendClassifier()
+    )
+    return _scored(out, "comment_id", KEY)
+
+
+def score_unscored_comments(spark: SparkSession, folder: str, run_id: str | None = None, out_root: str | None = None) -> DataFrame:
+    """Score every tenant's comments that no other run has scored.
+
+    The run's spans and the comments it scored are published together under ``out_root``,
+    so a run that stops half-way leaves nothing behind and can be repeated. Later runs
+    need the same ``out_root`` to know what this one has scored.
+    """
+    from themescope.plans.runs import score_comments
+    from themescope.sources.run_store import RunStore
+
+    w = Warehouse(spark, folder)
+    run_id = run_id or str(uuid.uuid4())
+    store = RunStore(spark, out_root or work_dir(spark, "runs"), base=w.run_ledger)
+    owners = w.facts.where(F.col("up_id") > 0).select(F.col("up_id").cast("long"), KEY).distinct()
+    others = store.ledger().where(F.col("run_id") != run_id).select(KEY)
+    texts = w.comments.where(F.col(TEXT).isNotNull()).select(KEY, TEXT)
+    waiting = texts.join(owners, KEY, "left_semi").join(others, KEY, "left_anti").distinct()
+    waiting = cut_lineage(waiting, "unscored")  # scored, then recorded
+    scored = score_comments(
+        waiting, w.theme_models, _phrases(w), StandInSpanModels(), cross=_cross_theme(w), classifier=HashRecommendClassifier()
+    )
+    spans, comments = Observation("spans"), Observation("comments")
+    store.publish(
+        run_id,
+        _scored(scored.join(owners, KEY), "up_id", KEY).observe(spans, F.count("*").alias("n")),
+        waiting.observe(comments, F.count("*").alias("n")),
+    )
+    log.info("run %s scored %s comments and wrote %s spans", run_id, comments.get["n"], spans.get["n"])
+    return store.spans(run_id)
+
+
+def compare_scoring_runs(spark: SparkSession, folder: str, before: str | None = None, after: str | None = None) -> DataFrame:
+    """What a run's spans gained and lost against another run, theme by theme; by
+    default the last run against the one before it."""
+    spans = Warehouse(spark, folder).table("scored_spans")
+    if before is None and after is None:
+        before, after = reports.latest_two_runs(spans)
+    return reports.compare_scoring_runs(spans, before, after)
+
+
+def scoring_backlog_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tenant's comments by the runs that scored them, and those still waiting."""
+    w = Warehouse(spark, folder)
+    return reports.scoring_backlog(w.comments, w.facts, w.run_ledger)
+
+
 def tenant_scoring_run(
     spark: SparkSession,
     folder: str,

@@ -235,3 +235,64 @@ def tenant_recommend_mix(classified: DataFrame, facts: DataFrame) -> DataFrame:
     per = labelled.join(tenants, KEY).groupBy("up_id", "recommend").agg(F.sum("_n").cast("long").alias("spans"))
     total = F.sum("spans").over(Window.partitionBy("up_id"))
     return per.withColumn("share", F.col("spans") / total)
+
+
+def latest_two_runs(spans: DataFrame) -> tuple[str | None, str | None]:
+    """The last run of a span table and the one before it, by check date, then run id."""
+    last = spans.groupBy("run_id").agg(F.max("pattern_check_date").alias("day")).orderBy(F.desc("day"), F.desc("run_id"))
+    runs = [r.run_id for r in last.limit(2).collect()]
+    after, before = [*runs, None, None][:2]
+    return before, after
+
+
+def compare_scoring_runs(spans: DataFrame, before: str | None, after: str | None) -> DataFrame:
+    """Per theme: spans that two runs share, that only the first and that only the second
+    has, and the shared ones' mean scores in both.
+
+    A span is a place in a comment; of repeated rows the best score counts. Both runs
+    are read in one pass and meet in one aggregation. Without a run ``before``, all spans
+    are added.
+    """
+    place = ["comment_id", "comment_unique_key", "theme", "theme_start_char", "theme_end_char"]
+    old, new = F.col("run_id").eqNullSafe(F.lit(before)), F.col("run_id").eqNullSafe(F.lit(after))
+    score = F.col("score").cast("double")
+    chosen = spans.where(F.col("run_id").isin([r for r in (before, after) if r is not None]))
+    places = chosen.groupBy(*place).agg(
+        F.max(old).alias("old"),
+        F.max(new).alias("new"),
+        F.max(F.when(old, score)).alias("old_score"),
+        F.max(F.when(new, score)).alias("new_score"),
+    )
+    both = F.col("old") & F.col("new")
+    return places.groupBy("theme").agg(
+        F.count_if(both).alias("kept"),
+        F.count_if(F.col("old") & ~F.col("new")).alias("removed"),
+        F.count_if(F.col("new") & ~F.col("old")).alias("added"),
+        F.avg(F.when(both, F.col("old_score"))).alias("score_before"),
+        F.avg(F.when(both, F.col("new_score"))).alias("score_after"),
+    )
+
+
+def scoring_backlog(comments: DataFrame, facts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per tenant: how many of its comments each run has scored, and how many wait.
+
+    Comments without text, tenants without a positive id and ledger keys that are no
+    tenant's comment count nowhere. Every tenant has a row for waiting comments, even if
+    none wait.
+    """
+    keys = comments.where(F.col("cleaned_comment").isNotNull()).select("comment_unique_key").distinct()
+    own = facts.where(F.col("up_id") > 0).select(F.col("up_id").cast("long"), "comment_unique_key").distinct()
+    entries = ledger.groupBy("comment_unique_key", "run_id").agg(F.max("processed_at").alias("at"))
+    scored = own.join(keys, "comment_unique_key", "left_semi").join(entries, "comment_unique_key", "left")
+    # One pass counts each tenant's runs and, over all of them, its comments that no run has.
+    counted = scored.groupingSets([["up_id", "run_id"], ["up_id"]], "up_id", "run_id").agg(
+        F.grouping("run_id").alias("whole"), F.count("at").alias("scored"), F.count_if(F.col("at").isNull()).alias("waiting"), F.max("at").alias("at")
+    )
+    whole = F.col("whole") == 1
+    return counted.where(whole | (F.col("scored") > 0)).select(
+        "up_id",
+        F.when(whole, "waiting").otherwise("scored").alias("state"),
+        F.when(whole, "").otherwise(F.col("run_id")).alias("run_id"),
+        F.when(whole, F.col("waiting")).otherwise(F.col("scored")).alias("comments"),
+        F.when(~whole, F.col("at")).cast("timestamp_ntz").alias("last_scored_at"),
+    )

@@ -12,6 +12,13 @@ KEY = "comment_unique_key"
 INPUT_KEY = "_input_key"
 TEXT = "cleaned_comment"
 
+# Prefix of the stand-in key given to rows without a comment key; such a row
+# is a comment of its own, even if another one equals it.
+KEYLESS_PREFIX = "\u0000keyless:"
+
+# Place of a text among the texts that share a grouping key, where rows know it.
+TEXT_ORD = "_text_ord"
+
 # The 29 code points for which Python's str.isspace() is true: these decide
 # what "white space" means for stripping, word splitting and boundary repair.
 WHITESPACE = (
