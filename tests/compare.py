@@ -12,6 +12,7 @@ import numpy as np
 TABLES = [
     "cleaned_comments",
     "comment_facts",
+    "scored_spans",
     "span_hits",
     "theme_models",
     "exclusion_lines",

@@ -572,14 +572,10 @@ def score_unscored_comments(spark: SparkSession, folder: str, run_id: str | None
     scored = score_comments(
         waiting, w.theme_models, _phrases(w), StandInSpanModels(), cross=_cross_theme(w), classifier=HashRecommendClassifier()
     )
-    spans, comments = Observation("spans"), Observation("comments")
-    store.publish(
-        run_id,
-        _scored(scored.join(owners, KEY), "up_id", KEY).observe(spans, F.count("*").alias("n")),
-        waiting.observe(comments, F.count("*").alias("n")),
-    )
-    log.info("run %s scored %s comments and wrote %s spans", run_id, comments.get["n"], spans.get["n"])
-    return store.spans(run_id)
+    store.publish(run_id, _scored(scored.join(owners, KEY), "up_id", KEY), waiting)
+    written = store.spans(run_id)
+    log.info("run %s scored %s comments and wrote %s spans", run_id, waiting.count(), written.count())
+    return written
 
 
 def compare_scoring_runs(spark: SparkSession, folder: str, before: str | None = None, after: str | None = None) -> DataFrame:

@@ -628,3 +628,36 @@ SELECT comment_unique_key, theme, CAST(3 * i + n - 2 AS INTEGER) AS span_ord,
   ('0x' || substring(md5(theme || '|' || substring(t, s0 + 1, e0 - s0)), 1, 4))::INT / 65536.0 AS score
 FROM sp
 """
+
+
+COMPARE_SCORING_RUNS_SQL = """
+WITH runs AS (
+  SELECT run_id, row_number() OVER (ORDER BY max(pattern_check_date) DESC, run_id DESC) AS age
+  FROM scored_spans GROUP BY run_id
+),
+places AS (
+  SELECT age, comment_id, comment_unique_key, theme, theme_start_char, theme_end_char, max(score) AS score
+  FROM scored_spans JOIN runs USING (run_id) WHERE age <= 2 GROUP BY ALL
+)
+SELECT coalesce(a.theme, b.theme) AS theme,
+  count(*) FILTER (a.theme IS NOT NULL AND b.theme IS NOT NULL) AS kept,
+  count(*) FILTER (b.theme IS NULL) AS removed,
+  count(*) FILTER (a.theme IS NULL) AS added,
+  avg(a.score) FILTER (b.theme IS NOT NULL) AS score_before,
+  avg(b.score) FILTER (a.theme IS NOT NULL) AS score_after
+FROM (SELECT * FROM places WHERE age = 2) a FULL JOIN (SELECT * FROM places WHERE age = 1) b
+  USING (comment_id, comment_unique_key, theme, theme_start_char, theme_end_char)
+GROUP BY 1
+"""
+
+SCORING_BACKLOG_REPORT_SQL = """
+WITH own AS (
+  SELECT DISTINCT up_id, comment_unique_key FROM comment_facts
+  WHERE up_id > 0 AND comment_unique_key IN (SELECT comment_unique_key FROM cleaned_comments WHERE cleaned_comment IS NOT NULL)
+)
+SELECT up_id, 'scored' AS state, run_id, count(DISTINCT comment_unique_key) AS comments, max(processed_at) AS last_scored_at
+FROM own JOIN run_ledger USING (comment_unique_key) GROUP BY up_id, run_id
+UNION ALL
+SELECT up_id, 'waiting', '', count(*) FILTER (comment_unique_key NOT IN (SELECT comment_unique_key FROM run_ledger)), NULL
+FROM own GROUP BY up_id
+"""
