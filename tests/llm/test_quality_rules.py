@@ -1,12 +1,14 @@
 """Rule counts against a plain computation, the n-gram model's sums, and the bands."""
 
+import math
 import random
 import re
 from collections import Counter
 
-import numpy as np
+import pytest
 
-from themescope.llm.quality_rules import BITS, ORDER, kneser_ney, quality_verdicts
+from themescope.llm import quality_rules
+from themescope.llm.quality_rules import quality_verdicts
 
 SCHEMA = "doc_id long, text string, lang string, kept string"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -47,13 +49,53 @@ def test_counts_equal_a_plain_computation(spark):
         assert not (r.base_failed and r.kept)
 
 
-def test_probabilities_of_each_context_sum_to_one():
-    rng = np.random.default_rng(2)
-    ngrams, counts = np.unique(rng.zipf(1.3, 50_000) % (1 << (ORDER * BITS)), return_counts=True)
-    model = kneser_ney(ngrams, counts)
-    for context in [0, 1, 77, 12345, (1 << 15) - 1]:
-        every = (context << BITS) + np.arange(1 << BITS)
-        assert abs(np.exp(model.log_probability(every)).sum() - 1) < 1e-9
+def plain_model(texts):
+    """Probability of every run of four characters, by the rules of the model in plain loops."""
+    folded = [re.sub(r"[ \t-\r]", " ", re.sub("[0-9]", "0", t)).lower() for t in texts]
+    counts = Counter(gram for t in folded for gram in {("   " + t)[i : i + 4] for i in range(len(t))})
+    tables = [counts]
+    for _ in range(3):
+        tables.append(Counter(gram[1:] for gram in tables[-1]))
+    known = unmet = {"": 2.0**-16}
+    for table in reversed(tables):
+        n1, n2, n3, n4 = (max(1, sum(c == k for c in table.values())) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        cuts = [min(max(k - (k + 1) * y * b / a, k / 10), 0.9 * k) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        total, freed = Counter(), Counter()
+        for gram, n in table.items():
+            total[gram[:-1]] += n
+            freed[gram[:-1]] += cuts[min(n, 3) - 1]
+        new_known, new_unmet = {}, {}
+        for gram, n in table.items():
+            c = gram[:-1]
+            new_known[gram] = new_unmet[gram] = (n - cuts[min(n, 3) - 1] + freed[c] * known[gram[1:]]) / total[c]
+            if n == 1:
+                new_unmet[gram] = ((freed[c] - cuts[0]) / (total[c] - 1) if total[c] > 1 else 1) * unmet[gram[1:]]
+        known, unmet = new_known, new_unmet
+    return folded, unmet
+
+
+@pytest.mark.parametrize("block", [4_000_000, 100])
+def test_perplexity_equals_a_plain_computation(spark, monkeypatch, block):
+    monkeypatch.setattr(quality_rules, "BLOCK_NGRAMS", block)
+    texts = [t for t in made_up_texts(3, 40) if t]
+    folded, model = plain_model(texts)
+    docs = spark.createDataFrame([(i, t, "en", "") for i, t in enumerate(texts)], SCHEMA).repartition(3)
+    for r in quality_verdicts(docs).collect():
+        text = folded[r.doc_id]
+        want = -sum(math.log(model[("   " + text)[i : i + 4]]) for i in range(len(text))) / len(text)
+        assert r.log_perplexity == pytest.approx(want, rel=1e-5)
+
+
+def test_random_letters_of_any_script_are_rejected(spark):
+    """Invented Russian-looking prose, and as many letters in random order."""
+    rng = random.Random(7)
+    words = [a + b for a in "река камень стол окно сад утро город книга".split() for b in ("", "а", "ами", "ов", "ный", "ная")]
+    prose = [" ".join(rng.choices(words, k=120)) for _ in range(200)]
+    letters = "абвгдежзийклмнопрстуфхцчшщъыьэюя"
+    noise = [" ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(120)) for _ in range(20)]
+    docs = spark.createDataFrame([(i, t, "ru", "") for i, t in enumerate(prose + noise)], SCHEMA)
+    assert {r.doc_id for r in quality_verdicts(docs).where("kept").collect()} == set(range(200))
 
 
 def test_odd_documents_leave_the_band(spark):
