@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from themescope.functions import text as tx
 from themescope.functions.emoji import contains_emoji
 from themescope.models.knn import KnnModel
+from themescope.models.standins import HashEncoder
 from themescope.operators import admission, cleanup, overlap, selection
-from themescope.operators.classify import argmax_label
+from themescope.operators.classify import Exemplars, argmax_label, predict_text_classes
 from themescope.plans import cleaning
 from themescope.sources.config import exclusions_from_lines
 
@@ -198,6 +199,26 @@ def test_knn_ties_go_to_lower_id_and_smaller_class():
     assert tie.predict(np.array([[0.0]]))[0] == 3
 
 
+@pytest.mark.parametrize("block_rows", [100_000, 40])
+def test_knn_over_blocks_of_exemplars_equals_plain_distances(spark, block_rows):
+    """Invented vectors on a coarse grid, so many distances tie."""
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(0, 2, (150, 64)).astype(np.float32) / 64
+    vectors[40:110] = vectors[0]  # more equal exemplars than are measured at first
+    classes = rng.integers(0, 4, 150)
+    table = spark.createDataFrame([(i, v.tolist(), int(c)) for i, (v, c) in enumerate(zip(vectors, classes))], "exemplar_id long, embedding array<float>, class_id int")
+    texts = [f"text {k}" for k in range(60)]
+    want = {}
+    for text, x in zip(texts, HashEncoder().encode(texts).astype(float)):
+        nearest = np.lexsort((np.arange(150), np.sqrt(((vectors - x) ** 2).sum(axis=1))))[:5]
+        votes = np.bincount(classes[nearest])
+        want[text] = int(votes.argmax())
+    frame = spark.createDataFrame([(t,) for t in texts], "theme_text string")
+    got = predict_text_classes(frame, HashEncoder(), Exemplars(table, 5, block_rows))
+    assert {r.theme_text: r.class_id for r in got.collect()} == want
+    assert predict_text_classes(frame, HashEncoder(), Exemplars(table.limit(0))).count() == 0
+
+
 def test_argmax_first_label_wins_ties(spark):
     df = spark.createDataFrame(
         [([("yes", 0.5), ("no", 0.5)],), ([],)], "c array<struct<label:string,p:double>>"

@@ -166,20 +166,21 @@ def incremental_tenant_export(
     spark: SparkSession,
     folder: str,
     tenant: int,
-    ledger_dir: str | None = None,
+    ledger_dir: str,
     run_id: str | None = None,
     run_date: dt.date | None = None,
     out_root: str | None = None,
     n: int = selection.DEFAULT_N,
 ) -> DataFrame:
     """Tenant export skipping comments any earlier run scored; the exported
-    keys are recorded in the run ledger after the export is written.  Running the
-    same run again selects the same comments and replaces its entries."""
+    keys are recorded in the ledger under ``ledger_dir``, which later exports must be
+    given too, after the export is written.  Running the same run again selects the same
+    comments and replaces its entries."""
     w = Warehouse(spark, folder)
     t = selection.require_tenant(tenant)
     run_id, run_date = _run_params(run_id, run_date)
     root = out_root or work_dir(spark, "runs")
-    ledger = RunLedger(spark, ledger_dir or f"{root}/ledger", base=w.run_ledger)
+    ledger = RunLedger(spark, ledger_dir, base=w.run_ledger)
     others = ledger.entries().where(F.col("run_id") != run_id)
     rows = selection.latest_comments(w.comments, selection.exclude_processed(w.facts, others), t, n)
     path = files.export_raw_run(rows, root, run_date.isoformat(), run_id)
@@ -199,8 +200,8 @@ def export_busiest_tenant_on_date(spark: SparkSession, folder: str) -> DataFrame
 
 
 def export_busiest_tenant_increment(spark: SparkSession, folder: str) -> DataFrame:
-    """The same tenant's comments that no earlier run has scored."""
-    return incremental_tenant_export(spark, folder, busiest_tenant(Warehouse(spark, folder).facts))
+    """The same tenant's comments that no run in the warehouse's own ledger has scored."""
+    return incremental_tenant_export(spark, folder, busiest_tenant(Warehouse(spark, folder).facts), work_dir(spark, "ledger"))
 
 
 # ---------------------------------------------------------------- configuration
@@ -480,7 +481,7 @@ def csv_round_trip(spark: SparkSession, folder: str, out_path: str | None = None
 def _cross_theme(w: Warehouse, mode: str = "text", k: int = 5):
     from themescope.plans.runs import CrossTheme
 
-    return CrossTheme(HashEncoder(), classify.knn_model_from_table(w.knn_exemplars, k), w.knn_classes, mode)
+    return CrossTheme(HashEncoder(), classify.Exemplars(w.knn_exemplars, k), w.knn_classes, mode)
 
 
 def postprocess_span_table(spark: SparkSession, folder: str, mode: str = "text") -> DataFrame:

@@ -47,6 +47,7 @@ def run_comment_scoring(
 
     writer = comment_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(score_batch)
     run_once(writer, trigger)
-    if not list_files(spark, output, recursive=True):
-        return None
+    if not list_files(spark, output, recursive=True):  # no batch yet: an empty table like those of the batches
+        nothing = spark.createDataFrame([], comment_stream.schema)
+        return score_comments(nothing, theme_models, phrases, factory, text_col, dt.date.today(), cross, classifier).withColumn("batch", F.lit(0))
     return spark.read.parquet(output)
