@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from themescope.functions import text as tx
 from themescope.models.standins import HashEncoder, HashRecommendClassifier, StandInSpanModels
 from themescope.operators import admission, cleanup, classify, ordering, overlap, scoring, selection
-from themescope.plans import cleaning, reports
+from themescope.plans import cleaning, highlights, reports
 from themescope.schema import EXPORT_SCHEMA, KEY, SPAN_COLUMNS, TEXT
 from themescope.session import cut_lineage, work_dir
 from themescope.sources import config, files
@@ -594,6 +594,32 @@ def scoring_backlog_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.scoring_backlog(w.comments, w.facts, w.run_ledger)
 
 
+def run_latency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """When each scoring run ran, how long after the one before it, and how long its
+    comments had waited."""
+    w = Warehouse(spark, folder)
+    return reports.run_latency(w.run_ledger, w.facts)
+
+
+def tenant_theme_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each tenant's comments express each theme, beside all tenants."""
+    w = Warehouse(spark, folder)
+    return reports.tenant_theme_benchmark(_clean_distinct(w), w.comments, w.facts, w.theme_models)
+
+
+def highlight_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every comment cut into segments with the themes that cover them."""
+    w = Warehouse(spark, folder)
+    themes = [row.theme for row in w.span_hits.select("theme").distinct().collect()]  # one for each model
+    return highlights.comment_segments(_clean_distinct(w), w.comments, themes)
+
+
+def knn_exemplar_check(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Each k-NN exemplar's theme beside the one that its neighbours predict."""
+    w = Warehouse(spark, folder)
+    return classify.knn_exemplar_check(w.knn_exemplars, w.knn_classes, k)
+
+
 def tenant_scoring_run(
     spark: SparkSession,
     folder: str,

@@ -661,3 +661,77 @@ UNION ALL
 SELECT up_id, 'waiting', '', count(*) FILTER (comment_unique_key NOT IN (SELECT comment_unique_key FROM run_ledger)), NULL
 FROM own GROUP BY up_id
 """
+
+RUN_LATENCY_REPORT_SQL = """
+WITH runs AS (
+  SELECT run_id, count(DISTINCT comment_unique_key) AS comments, min(processed_at) AS started_at, max(processed_at) AS finished_at
+  FROM run_ledger GROUP BY run_id
+),
+first_entry AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY comment_unique_key ORDER BY processed_at, run_id) AS r FROM run_ledger
+  ) WHERE r = 1
+),
+wait AS (
+  SELECT run_id, date_diff('microsecond', loaded, processed_at) AS micros
+  FROM first_entry JOIN (SELECT comment_unique_key, min(loaded_at) AS loaded FROM comment_facts GROUP BY 1) USING (comment_unique_key)
+  WHERE loaded <= processed_at
+)
+SELECT run_id, comments, started_at, finished_at,
+  date_diff('microsecond', lag(started_at) OVER (ORDER BY started_at, run_id), started_at) / 1e6 AS gap_seconds,
+  (SELECT count(*) FROM wait w WHERE w.run_id = runs.run_id) AS waits,
+  (SELECT sum(CAST(micros / 1e6 AS DECIMAL(20, 6)))::DOUBLE / count(*) FROM wait w WHERE w.run_id = runs.run_id) AS mean_wait_seconds,
+  (SELECT max(micros) / 1e6 FROM wait w WHERE w.run_id = runs.run_id) AS longest_wait_seconds
+FROM runs
+"""
+
+TENANT_THEME_BENCHMARK_SQL = CLEAN_CTE + """,
+tk AS (
+  SELECT DISTINCT up_id, comment_unique_key FROM comment_facts
+  WHERE up_id > 0 AND comment_unique_key IN (SELECT comment_unique_key FROM cleaned_comments WHERE cleaned_comment IS NOT NULL)
+),
+cell AS (
+  SELECT up_id, m.theme, count(*) AS comments, count(*) FILTER ((comment_unique_key, m.theme) IN (
+    SELECT (comment_unique_key, theme) FROM clean WHERE relevant = 1)) AS with_theme
+  FROM tk, theme_models m WHERE model_uri IS NOT NULL GROUP BY 1, 2
+)
+SELECT up_id, theme, comments, with_theme, with_theme / comments AS share,
+  sum(with_theme) OVER (PARTITION BY theme) / sum(comments) OVER (PARTITION BY theme) AS overall_share,
+  rank() OVER (PARTITION BY theme ORDER BY with_theme / comments DESC) AS place
+FROM cell"""
+
+# Themes are listed for every code point of a comment; a segment is a run of equal lists.
+HIGHLIGHT_COMMENTS_SQL = CLEAN_CTE + """,
+text AS (SELECT DISTINCT comment_unique_key, cleaned_comment AS t FROM cleaned_comments WHERE cleaned_comment <> ''),
+point AS (SELECT comment_unique_key, unnest(range(length(t))) AS i FROM text),
+themed AS (
+  SELECT comment_unique_key, unnest(range(theme_start_char, theme_end_char)) AS i, theme
+  FROM clean WHERE relevant = 1 AND valid
+),
+listed AS (SELECT comment_unique_key, i, list_sort(list(DISTINCT theme)) AS themes FROM themed GROUP BY 1, 2),
+every AS (SELECT comment_unique_key, i, coalesce(themes, []) AS themes FROM point LEFT JOIN listed USING (comment_unique_key, i)),
+cut AS (
+  SELECT *, coalesce(themes <> lag(themes) OVER (PARTITION BY comment_unique_key ORDER BY i), true) AS starts FROM every
+),
+numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY comment_unique_key ORDER BY i) AS segment FROM cut)
+SELECT comment_unique_key, segment::INT AS segment, min(i) AS start_char, max(i) + 1 AS end_char,
+  substring(any_value(t), min(i) + 1, max(i) + 1 - min(i)) AS segment_text, any_value(themes) AS themes
+FROM numbered JOIN text USING (comment_unique_key) GROUP BY 1, 2"""
+
+KNN_EXEMPLAR_CHECK_SQL = """
+WITH near AS (
+  SELECT * FROM (
+    SELECT a.exemplar_id, a.class_id AS own, b.class_id, row_number() OVER (PARTITION BY a.exemplar_id ORDER BY
+      sqrt(list_sum(list_transform(list_zip(a.embedding, b.embedding), lambda p: (p[1]::DOUBLE - p[2]::DOUBLE) ** 2))), b.exemplar_id) AS r
+    FROM knn_exemplars a JOIN knn_exemplars b ON a.exemplar_id <> b.exemplar_id
+  ) WHERE r <= 5
+),
+vote AS (
+  SELECT exemplar_id, class_id, row_number() OVER (PARTITION BY exemplar_id ORDER BY count(*) DESC, class_id) AS r
+  FROM near GROUP BY 1, 2
+)
+SELECT e.exemplar_id, c.theme, p.theme AS predicted_theme,
+  (SELECT count(*) FROM near n WHERE n.exemplar_id = e.exemplar_id AND n.class_id = n.own) AS own_votes
+FROM knn_exemplars e LEFT JOIN vote v ON v.exemplar_id = e.exemplar_id AND v.r = 1
+LEFT JOIN knn_classes c ON c.class_id = e.class_id LEFT JOIN knn_classes p ON p.class_id = v.class_id
+"""

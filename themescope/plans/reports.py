@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from themescope.functions.text import phrase_key, strip_ws
 from themescope.operators import admission
+from themescope.operators.selection import global_row_number
 from themescope.operators.sizing import bounded_broadcast
 from themescope.schema import KEY, TEXT
 
@@ -296,3 +297,70 @@ def scoring_backlog(comments: DataFrame, facts: DataFrame, ledger: DataFrame) ->
         F.when(whole, F.col("waiting")).otherwise(F.col("scored")).alias("comments"),
         F.when(~whole, F.col("at")).cast("timestamp_ntz").alias("last_scored_at"),
     )
+
+
+def tenant_theme_benchmark(clean: DataFrame, comments: DataFrame, facts: DataFrame, theme_models: DataFrame) -> DataFrame:
+    """Per tenant and theme with a model: the share of its comments that express the theme,
+    the share over all tenants, and the tenant's place among them (1 is the largest share).
+
+    A comment with facts for two tenants counts for both. Themes that no comment of a
+    tenant expresses have a row with zeros.
+    """
+    keys = comments.where(F.col(TEXT).isNotNull()).select(KEY).distinct()
+    own = facts.where(F.col("up_id") > 0).select(F.col("up_id").cast("long"), KEY).distinct().join(keys, KEY, "left_semi")
+    found = own.join(relevant_by_comment_theme(clean), KEY).groupBy("up_id", "theme").agg(F.count("*").alias("found"))
+    # The registry is small: it names the models a run loads.
+    names = sorted({row.theme for row in theme_models.where(F.col("model_uri").isNotNull()).select("theme").collect()})
+    tenants = own.groupBy("up_id").agg(F.count("*").alias("comments"))
+    every = tenants.withColumn("theme", F.explode(F.array(*map(F.lit, names)).cast("array<string>")))
+    counted = every.join(found, ["up_id", "theme"], "left").withColumn("with_theme", F.coalesce("found", F.lit(0)).cast("long"))
+    # Totals are aggregated and joined back; only the places need a theme's tenants in order.
+    overall = counted.groupBy("theme").agg((F.sum("with_theme") / F.sum("comments")).alias("overall_share"))
+    shares = counted.withColumn("share", F.col("with_theme") / F.col("comments"))
+    place = F.rank().over(Window.partitionBy("theme").orderBy(F.desc("share")))
+    return shares.withColumn("place", place.cast("long")).join(bounded_broadcast(overall), "theme").select(
+        "up_id", "theme", "comments", "with_theme", "share", "overall_share", "place"
+    )
+
+
+def seconds_between(start: F.Column, end: F.Column) -> F.Column:
+    """Seconds from one local time to another as an exact decimal, in any session time zone."""
+    units = {"DAY": 86_400, "HOUR": 3_600, "MINUTE": 60, "SECOND": 1}
+    passed = end.cast("timestamp_ntz") - start.cast("timestamp_ntz")
+    return sum((F.extract(F.lit(unit), passed) * seconds for unit, seconds in units.items()), F.lit(0)).cast("decimal(20,6)")
+
+
+def run_latency(ledger: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per scoring run: its comments, first and last entry, the seconds since the run before
+    it, and how long its comments had waited since they were loaded.
+
+    A comment waits from its first loading to its first entry in the ledger, so scoring it
+    again adds no wait. Comments without a fact, or first loaded after that entry, have none.
+    """
+    entry = F.struct("processed_at", "run_id")
+    keys = ledger.groupBy("run_id", KEY).agg(F.min("processed_at").alias("first"), F.max("processed_at").alias("last"))
+    runs = keys.groupBy("run_id").agg(
+        F.count("*").alias("comments"), F.min("first").alias("started_at"), F.max("last").alias("finished_at")
+    )
+    numbered = global_row_number(runs, [F.asc("started_at"), F.asc("run_id")], "place")
+    previous = numbered.select((F.col("place") + 1).alias("place"), F.col("started_at").alias("previous"))
+
+    loaded = facts.groupBy(KEY).agg(F.min("loaded_at").alias("loaded_at"))
+    scored = ledger.groupBy(KEY).agg(F.min(entry).alias("entry")).select(KEY, "entry.*")
+    wait = seconds_between(F.col("loaded_at"), F.col("processed_at"))
+    waits = (
+        scored.join(loaded, KEY)
+        .where("loaded_at <= processed_at")
+        .groupBy("run_id")
+        .agg(F.count("*").alias("waits"), F.sum(wait).alias("waited"), F.max(wait).alias("longest"))
+    )
+    return numbered.join(previous, "place", "left").join(waits, "run_id", "left").select(
+        "run_id",
+        "comments",
+        F.col("started_at").cast("timestamp_ntz"),
+        F.col("finished_at").cast("timestamp_ntz"),
+        seconds_between(F.col("previous"), F.col("started_at")).cast("double").alias("gap_seconds"),
+        F.coalesce("waits", F.lit(0)).cast("long").alias("waits"),
+        (F.col("waited").cast("double") / F.col("waits")).alias("mean_wait_seconds"),
+        F.col("longest").cast("double").alias("longest_wait_seconds"),
+    )
