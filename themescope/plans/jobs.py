@@ -28,7 +28,7 @@ from themescope.operators import admission, cleanup, classify, ordering, overlap
 from themescope.plans import cleaning, highlights, reports
 from themescope.schema import EXPORT_SCHEMA, KEY, SPAN_COLUMNS, TEXT
 from themescope.session import cut_lineage, work_dir
-from themescope.sources import config, files
+from themescope.sources import config, files, stored_runs
 from themescope.sources.ledger import RunLedger
 from themescope.sources.tables import Warehouse
 
@@ -594,6 +594,11 @@ def scoring_backlog_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.scoring_backlog(w.comments, w.facts, w.run_ledger)
 
 
+def consolidate_run_outputs(spark: SparkSession, runs_root: str, table_path: str | None = None) -> DataFrame:
+    """The span files of all runs stored under ``runs_root`` as one table, kept apart by run."""
+    return stored_runs.consolidate_runs(spark, runs_root, table_path or work_dir(spark, "all-runs"))
+
+
 def run_latency_report(spark: SparkSession, folder: str) -> DataFrame:
     """When each scoring run ran, how long after the one before it, and how long its
     comments had waited."""
