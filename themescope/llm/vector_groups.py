@@ -3,8 +3,8 @@
 Each pass gives every vector a string of random hash bits, the signs of its
 projections, and sorts the vectors of a label by it. Similar vectors agree on the
 leading bits and land close together, so each is compared only with the vectors
-just before it. What one pass misses another finds; the links of all are joined
-into groups. Links are then counted inside each group, over all of its pairs: large
+just before it. What one pass misses another finds, and passes go on until they join
+almost nothing new, so dense and large tables get more of them. Links are then counted inside each group, over all of its pairs: large
 groups are cut into tiles compared pairwise, which return counts and no pairs.
 """
 
@@ -20,17 +20,22 @@ from pyspark.sql import functions as F
 from themescope.llm.graph import connected_components
 from themescope.session import cut_lineage, ship_package
 
-PASSES = 20
+# Passes of the first round. Each later round makes as many as all before it.
+PASSES = 10
 WINDOW = 96
+
+# A round is the last one if it made no more than this share of all joins.
+NEW_SHARE = 0.02
+
 SEED = 17
 
 # Vectors of a group in one tile; a task holds two tiles.
 TILE = 4096
 
 
-def _sort_codes(passes: int):
+def _sort_codes(passes: range):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes: dict[int, np.ndarray] = {}
+        planes: dict[int, list[np.ndarray]] = {}
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
                 part = batch.slice(start, 2000)
@@ -41,9 +46,9 @@ def _sort_codes(passes: int):
                     own = part.take(pa.array(rows))
                     x = own.column(2).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
                     if size not in planes:
-                        planes[size] = np.random.default_rng([SEED, size]).standard_normal((passes, size, 63))
-                    for k in range(passes):
-                        bits = (x / np.abs(x).max(1, keepdims=True)) @ planes[size][k] > 0
+                        planes[size] = [np.random.default_rng([SEED, size, k]).standard_normal((size, 63)) for k in passes]
+                    for k, plane in zip(passes, planes[size], strict=True):
+                        bits = (x / np.abs(x).max(1, keepdims=True)) @ plane > 0
                         code = (bits.astype(np.int64) << np.arange(62, -1, -1)).sum(1)
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(np.full(len(rows), k, np.int32)), pa.array(code), *own.columns],
@@ -136,6 +141,17 @@ def _count_links(threshold: float):
     return run
 
 
+def _joined_groups(groups: DataFrame, links: DataFrame) -> tuple[DataFrame, int]:
+    """The groups (``node, root``) after joining those that ``links`` connect, and how many
+    roots that took."""
+    ends = {end: groups.toDF(end, f"root_{end}") for end in ("a", "b")}
+    between = links.join(ends["a"], "a", "left").join(ends["b"], "b", "left")
+    between = between.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")).where("a <> b")
+    joined = connected_components(between)
+    moved = groups.join(joined.toDF("root", "new_root"), "root", "left").select("node", F.coalesce("new_root", "root").alias("root"))
+    return cut_lineage(moved.unionByName(joined), "vector-groups"), joined.count()
+
+
 def similar_vectors(
     vectors: DataFrame,
     id_column: str = "vec_id",
@@ -153,8 +169,9 @@ def similar_vectors(
     empty, zero or hold a null or non-finite component, link with nothing. Equal
     vectors count as one while searching and all link with each other. Every link is
     verified in double precision. Links are counted over all pairs of a group; a group
-    is split only where no pair across comes within ``window`` places in any of the
-    ``passes``.
+    is split only where no pair across comes within ``window`` places in any pass.
+    ``passes`` are made first, then as many again, and so on, until a round makes almost
+    none of the joins.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -170,18 +187,23 @@ def similar_vectors(
     distinct = cut_lineage(
         good.groupBy("label", "vector").agg(F.min("vec").alias("first_vec"), F.count("*").alias("copies")), "vectors"
     )
-    codes = distinct.select(F.col("first_vec").alias("vec"), "label", "vector").mapInArrow(
-        _sort_codes(passes), f"pass int, code long, vec long, label long, vector {dict(rows.dtypes)['vector']}"
-    )
     order = ["pass", "label", "code", "vec"]
-    found = (
-        codes.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(_compare_neighbours(window, threshold), "a long, b long")
-    )
-    links = cut_lineage(found.distinct(), "vector-links")
+    code_schema = f"pass int, code long, vec long, label long, vector {dict(rows.dtypes)['vector']}"
+    groups, done = spark.createDataFrame([], "node long, root long"), 0
+    while True:
+        these = range(done, 2 * done or passes)
+        codes = distinct.select(F.col("first_vec").alias("vec"), "label", "vector").mapInArrow(_sort_codes(these), code_schema)
+        found = (
+            codes.repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .mapInArrow(_compare_neighbours(window, threshold), "a long, b long")
+        )
+        groups, joined = _joined_groups(groups, cut_lineage(found.distinct(), "vector-links"))
+        if done and joined <= NEW_SHARE * groups.count():
+            break
+        done = these.stop
 
-    groups = connected_components(links).withColumnRenamed("node", "a")
+    groups = groups.withColumnRenamed("node", "a")
     placed = distinct.withColumnRenamed("first_vec", "a").join(groups, "a", "left").withColumn("root", F.coalesce("root", "a"))
     tiles = placed.groupBy("root").agg(F.count("*").alias("n")).where("n > 1").select("root", F.ceil(F.col("n") / TILE).cast("int").alias("tiles"))
     key = ["root", "i", "j"]
