@@ -57,7 +57,7 @@ def test_all_links_of_a_group_larger_than_the_window_count(spark, monkeypatch, t
 
 
 def test_passes_go_on_while_they_find_more(spark):
-    """Vectors of average cosine 0.9 and a window of one place: ten passes find too little."""
+    """Vectors of average cosine 0.9 and a window of one place: the first passes find too little."""
     rng = np.random.default_rng(3)
     x = rng.standard_normal((4000, 64)) * np.sqrt(0.1 / 64)
     x[:, 0] += np.sqrt(0.9)
@@ -67,7 +67,7 @@ def test_passes_go_on_while_they_find_more(spark):
     similar = (unit @ unit.T >= 0.98).sum(1) > 1
     assert similar.sum() > 500
     vectors = spark.createDataFrame([(i, v.tolist(), 1, "x", 0) for i, v in enumerate(x)], SCHEMA).repartition(4)
-    got = similar_vectors(vectors, window=1).where("n_links > 0").select("vec_id").toPandas().vec_id.to_numpy()
+    got = similar_vectors(vectors, passes=2, window=1).where("n_links > 0").select("vec_id").toPandas().vec_id.to_numpy()
     assert similar[got].all()
     assert len(got) > 0.95 * similar.sum()
 
