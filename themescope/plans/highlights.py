@@ -31,7 +31,7 @@ def comment_segments(clean: DataFrame, comments: DataFrame, themes: list[str]) -
     cuts = covered.withColumn("before", F.lag("themes").over(along)).where(~F.col("themes").eqNullSafe(F.col("before")))
     cuts = cuts.select(KEY, "at", "themes", F.row_number().over(along).alias("segment"), F.lead("at").over(along).alias("next"))
 
-    texts = comments.where(F.col(TEXT) != "").groupBy(KEY).agg(F.max(TEXT).alias(TEXT))
+    texts = comments.where(F.col(TEXT) != "").select(KEY, TEXT).distinct()  # rows of one key are copies
     start, length = F.coalesce("at", F.lit(0).cast("long")), F.length(TEXT).cast("long")
     end = F.coalesce("next", length)
     return (
