@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from themescope.operators import admission, cleanup, selection
+from themescope.plans import jobs
 from themescope.sources.config import exclusions_from_lines
 from themescope.sources.tables import Warehouse
 from themescope.streaming import latest, spans
@@ -144,3 +145,11 @@ def test_comment_scoring_scores_each_comment_once(spark, wh, tmp_path):
     later = set().union(*[set(r.k) for r in by_batch if r.batch != min(b.batch for b in by_batch)])
     assert keys_a and not (keys_a & later)
     assert got.where(F.col("relevant") == 1).count() > 0
+
+
+def test_jobs_stream_tables_stored_as_folders(spark, wh, tmp_path):
+    for name in ("cleaned_comments", "comment_facts", "span_hits", "theme_models", "exclusion_lines"):
+        wh.table(name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (jobs.stream_admitted_span_counts, jobs.stream_latest_comments):
+        got = job(spark, str(tmp_path))
+        assert got.count() > 0 and _same(got, job(spark, wh.folder))
