@@ -150,6 +150,6 @@ def test_comment_scoring_scores_each_comment_once(spark, wh, tmp_path):
 def test_jobs_stream_tables_stored_as_folders(spark, wh, tmp_path):
     for name in ("cleaned_comments", "comment_facts", "span_hits", "theme_models", "exclusion_lines"):
         wh.table(name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
-    for job in (jobs.stream_admitted_span_counts, jobs.stream_latest_comments):
+    for job in (jobs.stream_admitted_span_counts, jobs.stream_span_cleanup, jobs.stream_latest_comments):
         got = job(spark, str(tmp_path))
         assert got.count() > 0 and _same(got, job(spark, wh.folder))
