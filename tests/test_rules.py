@@ -329,3 +329,24 @@ def test_small_dimensions_are_broadcast_without_counting(spark):
     assert estimated_bytes(df) is not None
     plan = spans(spark, [("k", "A", 0, "x", 0, 1)]).join(bounded_broadcast(df), "theme")._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" in plan
+
+
+def test_span_pairs_shuffle_the_spans_once(spark):
+    """Both sides of the join read one shuffle, and spans without a neighbour stay out of it."""
+    from themescope.operators import overlap
+
+    th = themes(spark, [("T", 1, 0.5)])
+    rows = [("K", "T", 1, "so kind", 0, 7), ("K", "T", 2, "kind", 3, 7), ("K", "T", 3, "nurse", 7, 12), ("K", "T", 4, "far", 20, 23), ("K", "T", 5, "x", 300, 299)]
+    d = overlap.prepared(spans(spark, rows), th)
+    assert [r.d_ord for r in d.where("alone").orderBy("d_ord").collect()] == [4, 5]
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        near = overlap.distinct_near_duplicates(d).select("loser_ord", "same_theme")
+        assert "ReusedExchange" in near._jdf.queryExecution().executedPlan().toString()
+        assert sorted(near.collect()) == [(2, True)]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

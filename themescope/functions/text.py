@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from themescope.schema import ASCII_PUNCTUATION, WHITESPACE, WHITESPACE_CLASS
+from themescope.schema import ASCII_PUNCTUATION, WHITESPACE, WHITESPACE_CLASS, regex_class
 
 # A term is a maximal run of two or more Unicode letters, numbers or
 # underscores (the default term pattern of a bag-of-words vectoriser).
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
+PUNCTUATION_CLASS = regex_class(ASCII_PUNCTUATION)
+
 
 def strip_ws(text: Column) -> Column:
     """Remove white space (Python's definition) from both ends."""
@@ -29,12 +31,12 @@ def phrase_key(text: Column) -> Column:
 
 def norm_text(text: Column) -> Column:
     """Delete ASCII punctuation (not replace it), then lower-case."""
-    return F.lower(F.translate(text, ASCII_PUNCTUATION, ""))
+    return F.lower(F.regexp_replace(text, PUNCTUATION_CLASS + "+", ""))
 
 
 def words(norm: Column) -> Column:
     """Distinct white-space separated words of a normalised text, sorted."""
-    pieces = F.split(norm, WHITESPACE_CLASS + "+")
+    pieces = F.split(F.regexp_replace(norm, WHITESPACE_CLASS + "+", " "), " ")
     return F.array_sort(F.array_distinct(F.filter(pieces, lambda w: w != F.lit(""))))
 
 
@@ -67,6 +69,11 @@ def dot_product(counts_a: Column, toks_b: Column) -> Column:
     )
 
 
+def shared_terms(toks_a: Column, toks_b: Column) -> Column:
+    """The same dot product from the terms alone, without their counts."""
+    return F.aggregate(toks_a, F.lit(0).cast("long"), lambda acc, t: acc + F.size(F.filter(toks_b, lambda x: x == t)))
+
+
 def cosine(dot: Column, norm_a: Column, norm_b: Column) -> Column:
     """Cosine from integer parts; 0.0 when either side has no term."""
     return F.when((norm_a == 0) | (norm_b == 0), F.lit(0.0)).otherwise(
@@ -80,10 +87,10 @@ def cosine_above(dot: Column, norm_a: Column, norm_b: Column, threshold_pct: int
     Using integers avoids the rounding that makes a cosine of exactly 0.7
     compare either way in floating point; exactly the threshold is not above.
     """
-    lhs = F.lit(100 * 100).cast("decimal(38,0)") * dot.cast("decimal(38,0)") * dot.cast("decimal(38,0)")
-    rhs = (
-        F.lit(threshold_pct * threshold_pct).cast("decimal(38,0)")
-        * norm_a.cast("decimal(38,0)")
-        * norm_b.cast("decimal(38,0)")
-    )
-    return (dot > 0) & (lhs > rhs)
+
+    def above(number: str) -> Column:
+        d, a, b = (c.cast(number) for c in (dot, norm_a, norm_b))
+        return F.lit(100 * 100).cast(number) * d * d > F.lit(threshold_pct * threshold_pct).cast(number) * a * b
+
+    small = F.greatest(dot, norm_a, norm_b) < 10_000_000  # the products fit into 64 bits
+    return (dot > 0) & F.when(small, above("long")).otherwise(above("decimal(38,0)"))

@@ -51,17 +51,22 @@ def order_columns(extra_tiebreak: list[str] | None = None, several_texts: bool =
 
 def number_distinct(dspans: DataFrame, extra_tiebreak: list[str] | None = None) -> DataFrame:
     """Per comment: ``d_ord`` (rank of the distinct span), ``first_pos`` (emit_pos
-    of its first copy) and the length of the comment's longest span."""
+    of its first copy), the length of the comment's longest span, and ``alone``: no other
+    distinct span overlaps or touches this one."""
     w = Window.partitionBy(KEY).orderBy(*order_columns(extra_tiebreak, TEXT_ORD in dspans.columns))
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    return dspans.withColumns(
+    numbered = dspans.withColumns(
         {
             "d_ord": F.row_number().over(w).cast("long"),
             "first_pos": F.coalesce(F.sum("copies").over(before), F.lit(0)).cast("long") + 1,
             "longest": F.max(F.abs(F.col("theme_end_char") - F.col("theme_start_char"))).over(whole),
         }
     )
+    along = Window.partitionBy(KEY).orderBy("theme_start_char")
+    reached = F.max("theme_end_char").over(along.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("theme_start_char")
+    reaches = F.lead("theme_start_char").over(along) <= F.col("theme_end_char")
+    return numbered.withColumn("alone", ~(F.coalesce(reached, F.lit(False)) | F.coalesce(reaches, F.lit(False))))
 
 
 def with_theme_order(spans: DataFrame, theme_order: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ offsets changes nothing for the others.  Copies of a span are handled analytical
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,18 +31,15 @@ from themescope.session import cut_lineage
 # Width in code points of the cells of level 0; each level doubles it.
 CELL_WIDTH = 128
 
-PAIR_ATTRS = ["d_ord", "first_pos", "copies", "theme", "theme_text", "theme_start_char", "theme_end_char", "tlen", "words", "toks", "tcounts", "tnorm"]
+PAIR_ATTRS = ["d_ord", "first_pos", "copies", "theme", "theme_text", "theme_start_char", "theme_end_char", "tlen", "words", "toks", "tnorm"]
 
 
 def with_text_features(dspans: DataFrame) -> DataFrame:
-    """Comparison forms of the span text: words, terms, term counts, norm, length."""
+    """Comparison forms of the span text: words, terms, norm, length."""
     text = F.coalesce(F.col("theme_text"), F.lit(""))
-    norm = tx.norm_text(text)
-    first = dspans.withColumns(
-        {"tlen": F.length(text).cast("long"), "words": tx.words(norm), "toks": tx.tokens(norm)}
-    )
-    counted = first.withColumn("tcounts", tx.term_counts(F.col("toks")))
-    return counted.withColumn("tnorm", tx.squared_norm(F.col("tcounts")))
+    normal = dspans.withColumns({"tlen": F.length(text).cast("long"), "_norm": tx.norm_text(text)})
+    first = normal.withColumns({"words": tx.words(F.col("_norm")), "toks": tx.tokens(F.col("_norm"))}).drop("_norm")
+    return first.withColumn("tnorm", tx.shared_terms(F.col("toks"), F.col("toks")))
 
 
 def _in_cells(dspans: DataFrame, cell_width: int) -> DataFrame:
@@ -65,22 +65,34 @@ def distinct_candidate_pairs(dspans: DataFrame, cell_width: int = CELL_WIDTH) ->
     suffixed ``_a`` / ``_b``.
     """
     place = [KEY, "_level", "_cell"]
-    cells = _in_cells(dspans, cell_width)
-    left = cells.where("_own").select(*place, F.struct(*PAIR_ATTRS).alias("_x"))
-    right = cells.select(*place, "_own", F.struct(*PAIR_ATTRS).alias("_y"))
-    x, y = F.col("_x"), F.col("_y")
-    later_start = F.greatest(x["theme_start_char"], y["theme_start_char"])
+    # Nulls go first, so that Spark plans both sides alike and shuffles them once.
+    known = [F.col(c).isNotNull() for c in (KEY, "d_ord", "theme_start_char", "theme_end_char", "words")]
+    cells = _in_cells(dspans.where(reduce(and_, known, ~F.col("alone"))), cell_width)
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        # Plain columns, so that those which nobody reads are not shuffled.
+        return rows.select(*place, *[F.col(c).alias(c + name) for c in PAIR_ATTRS])
+
+    later_start = F.greatest("theme_start_char_x", "theme_start_char_y")
     width = F.lit(cell_width) * F.pow(F.lit(2), F.col("_level"))
-    pairs = left.join(right, place).where(
-        (~F.col("_own") | (x["d_ord"] < y["d_ord"]))
-        & (x["theme_end_char"] >= y["theme_start_char"])
-        & (y["theme_end_char"] >= x["theme_start_char"])
+    meet = (
+        (F.col("theme_end_char_x") >= F.col("theme_start_char_y"))
+        & (F.col("theme_end_char_y") >= F.col("theme_start_char_x"))
         & (F.col("_cell") == F.floor(later_start / width))
     )
-    first = x["d_ord"] < y["d_ord"]
-    a, b = F.when(first, x).otherwise(y), F.when(first, y).otherwise(x)
-    pairs = pairs.select(KEY, a.alias("_a"), b.alias("_b"))
-    return pairs.select(KEY, *[F.col(f"_a.{c}").alias(f"{c}_a") for c in PAIR_ATTRS], *[F.col(f"_b.{c}").alias(f"{c}_b") for c in PAIR_ATTRS])
+    # Spans of one level are shuffled once for both sides; shorter ones then join the longer.
+    own = cells.where("_own")
+    equal = side(own, "_x").join(side(own, "_y"), place).where(meet & (F.col("d_ord_x") < F.col("d_ord_y")))
+    longer = side(own, "_x").join(side(cells.where(~F.col("_own")), "_y"), place).where(meet)
+    first = F.col("d_ord_x") < F.col("d_ord_y")
+
+    def ordered(x: str, y: str) -> list[F.Column]:
+        return [F.when(first, F.col(c + x)).otherwise(F.col(c + y)) for c in PAIR_ATTRS]
+
+    a = [F.col(c + "_x").alias(c + "_a") for c in PAIR_ATTRS]
+    b = [F.col(c + "_y").alias(c + "_b") for c in PAIR_ATTRS]
+    names = [c + end for end in ("_a", "_b") for c in PAIR_ATTRS]
+    return equal.select(KEY, *a, *b).union(longer.select(KEY, *[c.alias(n) for c, n in zip(ordered("_x", "_y") + ordered("_y", "_x"), names, strict=True)]))
 
 
 def distinct_near_duplicates(dspans: DataFrame, **kw) -> DataFrame:
@@ -97,7 +109,7 @@ def distinct_near_duplicates(dspans: DataFrame, **kw) -> DataFrame:
 
 
 def near_duplicate_expr() -> F.Column:
-    dot = tx.dot_product(F.col("tcounts_a"), F.col("toks_b"))
+    dot = tx.shared_terms(F.col("toks_a"), F.col("toks_b"))
     return F.arrays_overlap(F.col("words_a"), F.col("words_b")) & tx.cosine_above(
         dot, F.col("tnorm_a"), F.col("tnorm_b")
     )
@@ -222,7 +234,7 @@ def shared_words(spans: DataFrame, theme_order: DataFrame, **kw) -> DataFrame:
 
 def pair_cosine(spans: DataFrame, theme_order: DataFrame, **kw) -> DataFrame:
     p = candidate_pair_rows(spans, theme_order, **kw)
-    dot = tx.dot_product(F.col("tcounts_a"), F.col("toks_b"))
+    dot = tx.shared_terms(F.col("toks_a"), F.col("toks_b"))
     return (
         p.select(KEY, "pos_a", "pos_b", dot.alias("dot"), F.col("tnorm_a").alias("norm_a"), F.col("tnorm_b").alias("norm_b"))
         .withColumn("cosine", tx.cosine(F.col("dot"), F.col("norm_a"), F.col("norm_b")))
