@@ -13,8 +13,10 @@ from tests.helpers import phrases, spans, themes
 from themescope.models.standins import HashRecommendClassifier, StandInSpanModels, TriggerSpanModel
 from themescope.plans import jobs, reports, runs
 from themescope.schema import KEY
+from themescope.session import checkpoint_root
 from themescope.sources import files, run_store
 from themescope.sources.run_store import RunStore
+from themescope.sources.tables import Warehouse
 
 THEMES = {"Thanks": {"theme_ord": 1, "threshold": 0.3}, "Staff_Kindness": {"theme_ord": 0, "threshold": 0.2}}
 TRIGGERS = {"Thanks": "thank", "Staff_Kindness": "kind"}
@@ -159,3 +161,12 @@ def test_backlog_counts_each_comment_once(spark):
     want = {(1, "scored", "r", 1, day[1]), (1, "scored", "s", 1, day[2]), (1, "waiting", "", 1, None)}
     want |= {(2, "scored", "r", 1, day[1]), (2, "scored", "s", 1, day[2]), (2, "waiting", "", 0, None)}
     assert {tuple(r) for r in reports.scoring_backlog(texts, facts, ledger).collect()} == want
+
+
+def test_scoring_without_keys_keeps_nothing_on_disk(spark, sf_small):
+    w = Warehouse(spark, sf_small)
+    phrases = spark.createDataFrame([], "phrase string")
+    before = files.list_folders(spark, checkpoint_root(spark))
+    scored = runs.score_keyless(w.comments.select("cleaned_comment"), w.theme_models, phrases, StandInSpanModels(), classifier=HashRecommendClassifier())
+    assert scored.where("recommend is not null").count() > 0
+    assert files.list_folders(spark, checkpoint_root(spark)) == before
