@@ -94,3 +94,18 @@ def test_exclusions_of_a_file_address(spark, tmp_path):
     write(tmp_path / "words.txt", "Ok\n")
     assert load_exclusions_file(spark, f"file://{tmp_path}/words.txt").collect()[0].phrase == "ok"
     assert comments(spark, []).count() == load_exclusions_file(spark, f"file://{tmp_path}/none.txt").count() == 0
+
+
+def test_spans_are_shuffled_once_to_collapse_check_and_number_them(spark):
+    from themescope.operators.cleanup import attach_text
+    from themescope.operators.ordering import collapse_copies, number_distinct
+
+    found = spark.createDataFrame([("a", "Mood", 0, 1, "kind", 0, 4, 0, 1, 0.9)] * 3, (
+        "comment_unique_key string, theme string, span_ord int, theme_ord int, theme_text string, theme_start_char long,"
+        " theme_end_char long, theme_start_token long, theme_end_token long, score double"
+    ))
+    texts = spark.createDataFrame([("a", "kind staff")], "comment_unique_key string, cleaned_comment string")
+    numbered = number_distinct(attach_text(collapse_copies(found), texts))
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the spans, and the texts
+    assert [r.copies for r in numbered.collect()] == [3]

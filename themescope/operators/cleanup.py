@@ -19,27 +19,23 @@ TEXT_COL = "_comment_text"
 TEXT_ID = "_text_id"
 
 
-def comment_texts(comments: DataFrame, text_col: str = TEXT) -> DataFrame:
-    """One text per comment key, or per key and text where rows tell them apart.
-
-    Rows sharing a key are copies of one comment. They are partitioned by key
-    first, so the texts are shuffled once for the ``distinct`` and the join.
-    """
-    ids = [c for c in (KEY, TEXT_ID, INPUT_KEY) if c in comments.columns]
-    return comments.select(*ids, F.col(text_col).alias(TEXT_COL)).repartition(KEY).distinct()
+def text_keys(spans: DataFrame, comments: DataFrame) -> list[str]:
+    """Columns that tell the text of a span: its comment's key and, where both sides know
+    it, the text's hash or else the key of the input row."""
+    own = next((c for c in (TEXT_ID, INPUT_KEY) if c in spans.columns and c in comments.columns), None)
+    return [KEY, own] if own else [KEY]
 
 
 def attach_text(spans: DataFrame, comments: DataFrame, text_col: str = TEXT) -> DataFrame:
     """Left-join each span to its comment's text as ``_comment_text``.
 
     Several texts may share a grouping key; a span then gets the text it was found
-    in, known by the text's hash or by the key of the input row.
+    in, known by ``text_keys``. Rows sharing these are copies of one comment; they are
+    partitioned by them first, so texts are shuffled once for the ``distinct`` and the join.
     """
-    texts = comment_texts(comments, text_col)
-    own = TEXT_ID if TEXT_ID in spans.columns and TEXT_ID in texts.columns else INPUT_KEY
-    on = [KEY, own] if own in spans.columns and own in texts.columns else [KEY]
-    texts = texts.select(*on, TEXT_COL)
-    return spans.join(texts.distinct() if own == TEXT_ID else texts, on, "left")
+    on = text_keys(spans, comments)
+    texts = comments.select(*on, F.col(text_col).alias(TEXT_COL)).repartition(*on).distinct()
+    return spans.join(texts, on, "left")
 
 
 def flag_emoji(spans: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ copies therefore never turns into a quadratic pair list or one giant sort.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,11 +37,15 @@ TIEBREAK = [
 EXPAND_CHUNK = 100_000
 
 
-def collapse_copies(spans: DataFrame) -> DataFrame:
-    """One row per distinct row, with ``copies`` (summed if already present)."""
+def collapse_copies(spans: DataFrame, by: Sequence[str] = (KEY,)) -> DataFrame:
+    """One row per distinct row, with ``copies`` (summed if already present).
+
+    Rows are partitioned by the columns ``by``, which the next join or window needs too,
+    so they are shuffled once for both.
+    """
     cols = [c for c in spans.columns if c != "copies"]
     weight = F.col("copies") if "copies" in spans.columns else F.lit(1).cast("long")
-    return spans.groupBy(*cols).agg(F.sum(weight).cast("long").alias("copies"))
+    return spans.repartition(*by).groupBy(*cols).agg(F.sum(weight).cast("long").alias("copies"))
 
 
 def order_columns(extra_tiebreak: list[str] | None = None, several_texts: bool = False) -> list[F.Column]:

@@ -33,12 +33,9 @@ CLEAN_COLUMNS = SPAN_COLUMNS + ["relevant"]
 def admitted_distinct(spans: DataFrame, theme_models: DataFrame, phrases: DataFrame) -> DataFrame:
     """Distinct raw span rows (with ``copies``) that pass threshold and exclusions.
 
-    Copies are collapsed first (a partial aggregation), so admission and
-    everything after it run once per distinct row.
+    Only admitted rows are shuffled. Everything after admission runs once per distinct row.
     """
-    raw = collapse_copies(spans)
-    kept = admission.filter_exclusions(admission.filter_threshold(raw, theme_models), phrases)
-    return kept
+    return collapse_copies(admission.filter_exclusions(admission.filter_threshold(spans, theme_models), phrases))
 
 
 def analyse_distinct(
