@@ -350,3 +350,17 @@ def test_span_pairs_shuffle_the_spans_once(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_span_pairs_shuffle_words_as_strings(spark):
+    """Strings take less room than arrays, and give the same words and terms again."""
+    texts = ["so  kind, so a", "  so\tkind ", "so", "!?", ""]
+    d = overlap.prepared(spans(spark, [("K", "T", k, text, 0, 20) for k, text in enumerate(texts)]), themes(spark, [("T", 1, 0.5)]))
+    pairs = overlap.distinct_candidate_pairs(d)
+    assert "array_join" in pairs._jdf.queryExecution().executedPlan().toString()
+    want = {r.d_ord: (r.words, r.toks) for r in d.collect()}
+    assert want[1] == (["a", "kind", "so"], ["so", "kind", "so"]) and want[5] == ([], [])
+    got = pairs.collect()
+    assert len(got) == 10
+    for r in got:
+        assert (r.words_a, r.toks_a) == want[r.d_ord_a] and (r.words_b, r.toks_b) == want[r.d_ord_b]

@@ -45,6 +45,16 @@ def tokens(norm: Column) -> Column:
     return F.regexp_extract_all(norm, F.lit(TOKEN_PATTERN), 0)
 
 
+def packed(pieces: Column) -> Column:
+    """Words or terms as one string, which takes less room in a shuffle than an array."""
+    return F.array_join(pieces, " ")
+
+
+def unpacked(pieces: Column) -> Column:
+    """The array that ``packed`` was given: no word or term is empty or has a space."""
+    return F.array_remove(F.split(pieces, " "), "")
+
+
 def term_counts(toks: Column) -> Column:
     """``array<struct<term, n>>``: each distinct term with its count."""
     return F.transform(

@@ -33,6 +33,9 @@ CELL_WIDTH = 128
 
 PAIR_ATTRS = ["d_ord", "first_pos", "copies", "theme", "theme_text", "theme_start_char", "theme_end_char", "tlen", "words", "toks", "tnorm"]
 
+# Arrays that are packed into strings while spans are shuffled to their pairs.
+PACKED = ["words", "toks"]
+
 
 def with_text_features(dspans: DataFrame) -> DataFrame:
     """Comparison forms of the span text: words, terms, norm, length."""
@@ -67,7 +70,8 @@ def distinct_candidate_pairs(dspans: DataFrame, cell_width: int = CELL_WIDTH) ->
     place = [KEY, "_level", "_cell"]
     # Nulls go first, so that Spark plans both sides alike and shuffles them once.
     known = [F.col(c).isNotNull() for c in (KEY, "d_ord", "theme_start_char", "theme_end_char", "words")]
-    cells = _in_cells(dspans.where(reduce(and_, known, ~F.col("alone"))), cell_width)
+    met = dspans.where(reduce(and_, known, ~F.col("alone")))
+    cells = _in_cells(met.withColumns({c: tx.packed(F.col(c)) for c in PACKED}), cell_width)
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         # Plain columns, so that those which nobody reads are not shuffled.
@@ -92,7 +96,8 @@ def distinct_candidate_pairs(dspans: DataFrame, cell_width: int = CELL_WIDTH) ->
     a = [F.col(c + "_x").alias(c + "_a") for c in PAIR_ATTRS]
     b = [F.col(c + "_y").alias(c + "_b") for c in PAIR_ATTRS]
     names = [c + end for end in ("_a", "_b") for c in PAIR_ATTRS]
-    return equal.select(KEY, *a, *b).union(longer.select(KEY, *[c.alias(n) for c, n in zip(ordered("_x", "_y") + ordered("_y", "_x"), names, strict=True)]))
+    pairs = equal.select(KEY, *a, *b).union(longer.select(KEY, *[c.alias(n) for c, n in zip(ordered("_x", "_y") + ordered("_y", "_x"), names, strict=True)]))
+    return pairs.withColumns({c + end: tx.unpacked(F.col(c + end)) for c in PACKED for end in ("_a", "_b")})
 
 
 def distinct_near_duplicates(dspans: DataFrame, **kw) -> DataFrame:
@@ -109,10 +114,12 @@ def distinct_near_duplicates(dspans: DataFrame, **kw) -> DataFrame:
 
 
 def near_duplicate_expr() -> F.Column:
-    dot = tx.shared_terms(F.col("toks_a"), F.col("toks_b"))
-    return F.arrays_overlap(F.col("words_a"), F.col("words_b")) & tx.cosine_above(
-        dot, F.col("tnorm_a"), F.col("tnorm_b")
-    )
+    def near(pair: F.Column) -> F.Column:
+        dot = tx.shared_terms(pair["toks_a"], pair["toks_b"])
+        return F.arrays_overlap(pair["words_a"], pair["words_b"]) & tx.cosine_above(dot, pair["tnorm_a"], pair["tnorm_b"])
+
+    # Inside a struct the arrays are unpacked once for each pair, not once for each term.
+    return F.exists(F.array(F.struct(*[c + end for c in (*PACKED, "tnorm") for end in ("_a", "_b")])), near)
 
 
 def self_duplicate(dspans_col_prefix: str = "") -> F.Column:
