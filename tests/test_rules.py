@@ -352,6 +352,17 @@ def test_span_pairs_shuffle_the_spans_once(spark):
             spark.conf.set(name, value)
 
 
+def test_spans_of_a_comment_with_a_long_one_are_placed_once(spark):
+    """Short spans aren't repeated for each level of cells up to that of the longest span."""
+    from themescope.operators import overlap
+
+    rows = [("K", "T", k, "kind", 10 * k, 10 * k + 12) for k in range(90)] + [("K", "T", 99, "kind staff", 0, 100_000)]
+    d = overlap.prepared(spans(spark, rows), themes(spark, [("T", 1, 0.5)]))
+    placed = overlap._in_cells(d, overlap.comment_cell_width())
+    assert placed.count() == 91 and placed.where("_own").count() == 91
+    assert overlap.distinct_candidate_pairs(d).count() == 89 + 90
+
+
 def test_span_pairs_shuffle_words_as_strings(spark):
     """Strings take less room than arrays, and give the same words and terms again."""
     texts = ["so  kind, so a", "  so\tkind ", "so", "!?", ""]

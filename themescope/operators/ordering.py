@@ -57,8 +57,8 @@ def order_columns(extra_tiebreak: list[str] | None = None, several_texts: bool =
 
 def number_distinct(dspans: DataFrame, extra_tiebreak: list[str] | None = None) -> DataFrame:
     """Per comment: ``d_ord`` (rank of the distinct span), ``first_pos`` (emit_pos
-    of its first copy), the length of the comment's longest span, and ``alone``: no other
-    distinct span overlaps or touches this one."""
+    of its first copy), the length of the comment's longest span, how many distinct spans
+    are ``in_comment``, and ``alone``: no other distinct span overlaps or touches this one."""
     w = Window.partitionBy(KEY).orderBy(*order_columns(extra_tiebreak, TEXT_ORD in dspans.columns))
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -67,6 +67,7 @@ def number_distinct(dspans: DataFrame, extra_tiebreak: list[str] | None = None)
             "d_ord": F.row_number().over(w).cast("long"),
             "first_pos": F.coalesce(F.sum("copies").over(before), F.lit(0)).cast("long") + 1,
             "longest": F.max(F.abs(F.col("theme_end_char") - F.col("theme_start_char"))).over(whole),
+            "in_comment": F.count("*").over(whole),
         }
     )
     along = Window.partitionBy(KEY).orderBy("theme_start_char")

@@ -9,9 +9,10 @@ result is an existence test and can be written as joins instead of loops.
 
 Pairs are found by a join on ``(comment, level, cell)``.  A span's length gives
 its level, whose cells are at least as wide as the span, so it touches two at most.
-Two spans meet at the level of the longer one, in the cell of the later start.  A
-long comment's spans thus split into many small join groups, and a span with wrong
-offsets changes nothing for the others.  Copies of a span are handled analytically (see
+Two spans meet at the level of the longer one, in the cell of the later start.  The
+spans of a comment with very many thus split into small join groups, and a span with
+wrong offsets changes nothing for the others.  In all other comments, cells are as wide
+as the longest span, so that there is one level and hardly a span is shuffled twice.  Copies of a span are handled analytically (see
 ``ordering``), so they never produce pairs here.
 """
 
@@ -20,7 +21,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from themescope.functions import text as tx
@@ -31,6 +32,10 @@ from themescope.session import cut_lineage
 # Width in code points of the cells of level 0; each level doubles it.
 CELL_WIDTH = 128
 
+# Comments with at most this many distinct spans have one level of cells; at worst, each
+# two of these spans are compared.
+ONE_LEVEL_SPANS = 1000
+
 PAIR_ATTRS = ["d_ord", "first_pos", "copies", "theme", "theme_text", "theme_start_char", "theme_end_char", "tlen", "words", "toks", "tnorm"]
 
 # Arrays that are packed into strings while spans are shuffled to their pairs.
@@ -45,9 +50,15 @@ def with_text_features(dspans: DataFrame) -> DataFrame:
     return first.withColumn("tnorm", tx.shared_terms(F.col("toks"), F.col("toks")))
 
 
-def _in_cells(dspans: DataFrame, cell_width: int) -> DataFrame:
+def comment_cell_width() -> Column:
+    """The width of a comment's narrowest cells."""
+    wide = F.greatest(F.col("longest") + 1, F.lit(CELL_WIDTH))
+    return F.when(F.col("in_comment") <= ONE_LEVEL_SPANS, wide).otherwise(CELL_WIDTH)
+
+
+def _in_cells(dspans: DataFrame, cell_width: int | Column) -> DataFrame:
     """Every span in the cells it touches, at its own level (``_own``) and at the
-    levels of longer spans of its comment."""
+    levels of longer spans of its comment; ``_width`` is the cell's width."""
     low, high = F.least("theme_start_char", "theme_end_char"), F.greatest("theme_start_char", "theme_end_char")
 
     def level(length: F.Column) -> F.Column:
@@ -55,34 +66,34 @@ def _in_cells(dspans: DataFrame, cell_width: int) -> DataFrame:
 
     own = level(high - low)
     levels = dspans.withColumn("_own_level", own).withColumn("_level", F.explode(F.sequence(own, F.greatest(own, level(F.col("longest"))))))
-    width = F.lit(cell_width) * F.pow(F.lit(2), F.col("_level"))
-    cells = F.sequence(F.floor(low / width).cast("long"), F.floor(high / width).cast("long"))
+    levels = levels.withColumn("_width", (F.lit(cell_width) * F.pow(F.lit(2), F.col("_level"))).cast("long"))
+    cells = F.sequence(F.floor(low / F.col("_width")).cast("long"), F.floor(high / F.col("_width")).cast("long"))
     return levels.withColumn("_cell", F.explode(cells)).withColumn("_own", F.col("_level") == F.col("_own_level"))
 
 
-def distinct_candidate_pairs(dspans: DataFrame, cell_width: int = CELL_WIDTH) -> DataFrame:
+def distinct_candidate_pairs(dspans: DataFrame, cell_width: int | None = None) -> DataFrame:
     """Pairs of distinct spans (a before b) whose closed ranges intersect.
 
     Input: output of ``distinct_spans`` plus ``with_text_features``.  Output
-    columns are ``comment_unique_key`` plus every ``PAIR_ATTRS`` column
+    suffixed ``_a`` / ``_b``.  ``cell_width`` is the same for all comments if given.
+ ``comment_unique_key`` plus every ``PAIR_ATTRS`` column
     suffixed ``_a`` / ``_b``.
     """
-    place = [KEY, "_level", "_cell"]
+    place = [KEY, "_width", "_cell"]
     # Nulls go first, so that Spark plans both sides alike and shuffles them once.
     known = [F.col(c).isNotNull() for c in (KEY, "d_ord", "theme_start_char", "theme_end_char", "words")]
     met = dspans.where(reduce(and_, known, ~F.col("alone")))
-    cells = _in_cells(met.withColumns({c: tx.packed(F.col(c)) for c in PACKED}), cell_width)
+    cells = _in_cells(met.withColumns({c: tx.packed(F.col(c)) for c in PACKED}), cell_width or comment_cell_width())
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         # Plain columns, so that those which nobody reads are not shuffled.
         return rows.select(*place, *[F.col(c).alias(c + name) for c in PAIR_ATTRS])
 
     later_start = F.greatest("theme_start_char_x", "theme_start_char_y")
-    width = F.lit(cell_width) * F.pow(F.lit(2), F.col("_level"))
     meet = (
         (F.col("theme_end_char_x") >= F.col("theme_start_char_y"))
         & (F.col("theme_end_char_y") >= F.col("theme_start_char_x"))
-        & (F.col("_cell") == F.floor(later_start / width))
+        & (F.col("_cell") == F.floor(later_start / F.col("_width")))
     )
     # Spans of one level are shuffled once for both sides; shorter ones then join the longer.
     own = cells.where("_own")
